@@ -428,3 +428,37 @@ VIDEO_TRENDING_STREAKS_SQL = WITH_CLEANING + (
     "CAST(max(len) AS INTEGER) AS longest_run, "
     "CAST(date_diff('day', min(lo), max(hi)) + 1 AS INTEGER) AS span_days FROM lens GROUP BY video_id"
 )
+
+# --- jobs -----------------------------------------------------------------------------
+
+_KEPT_LIST = ", ".join(_KEPT)
+_BAD_TS = " OR ".join(
+    f"({c} IS NOT NULL AND ({_ts(c)}) IS NULL)" for c in ("publishedAt", "trending_date")
+)
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in _KEPT)
+
+QUARANTINE_BAD_SNAPSHOTS_SQL = (
+    f"WITH raw AS (SELECT {_KEPT_LIST} FROM trending_snapshots), "
+    f"tagged AS (SELECT *, CASE WHEN {_BAD_TS} THEN 'bad_timestamp' "
+    f"WHEN {_ANY_NULL} THEN 'missing_value' END AS reason FROM raw), "
+    f"numbered AS (SELECT * EXCLUDE (reason), row_number() OVER (PARTITION BY {_KEPT_LIST}) AS copy "
+    "FROM tagged WHERE reason IS NULL) "
+    "SELECT * FROM tagged WHERE reason IS NOT NULL "
+    f"UNION ALL SELECT {_KEPT_LIST}, 'duplicate' FROM numbered WHERE copy > 1 "
+    f"UNION ALL SELECT {_KEPT_LIST}, 'zero_views' FROM numbered WHERE copy = 1 AND view_count = 0"
+)
+
+# The merge equals building the videos table over both deliveries together.
+MERGE_SNAPSHOT_INCREMENT_SQL = BUILD_VIDEOS_SQL.replace(
+    "FROM trending_snapshots",
+    "FROM (SELECT * FROM trending_snapshots UNION ALL SELECT * FROM snapshot_increment)",
+)
+
+STREAM_DAILY_TRENDING_SQL = WITH_CLEANING + (
+    "SELECT CAST(trending_date AS DATE) AS trending_day, "
+    "CAST(count(DISTINCT video_id) AS BIGINT) AS videos, CAST(count(*) AS BIGINT) AS snapshots "
+    "FROM k GROUP BY 1"
+)
+
+INGEST_SNAPSHOT_CSV_SQL = "SELECT * FROM trending_snapshots"
+INGEST_CATEGORY_JSON_SQL = "SELECT * FROM category_feed"

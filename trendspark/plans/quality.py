@@ -186,19 +186,22 @@ def _surplus_copies(valid: DataFrame, cols: list[str]) -> tuple[DataFrame, DataF
     return keepers, surplus
 
 
+def quarantine_reason() -> Column:
+    """Reason a raw row is rejected before deduplication, or null: bad_timestamp, then missing_value."""
+    bad_ts = is_bad_instant_text("publishedAt") | is_bad_instant_text("trending_date")
+    missing = F.lit(False)
+    for c in KEPT_SNAPSHOT_COLUMNS:
+        missing = missing | F.col(c).isNull()
+    return F.when(bad_ts, F.lit("bad_timestamp")).when(missing, F.lit("missing_value"))
+
+
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined rows with a reason, accepted cleaned rows K).
 
     Every raw row lands in exactly one of the two. Reasons, in order of precedence:
     bad_timestamp, missing_value, duplicate (each surplus copy), zero_views.
     """
-    kept = raw.select(*KEPT_SNAPSHOT_COLUMNS)
-    bad_ts = is_bad_instant_text("publishedAt") | is_bad_instant_text("trending_date")
-    missing = F.lit(False)
-    for c in KEPT_SNAPSHOT_COLUMNS:
-        missing = missing | F.col(c).isNull()
-    reason = F.when(bad_ts, F.lit("bad_timestamp")).when(missing, F.lit("missing_value"))
-    tagged = kept.withColumn("reason", reason)
+    tagged = raw.select(*KEPT_SNAPSHOT_COLUMNS).withColumn("reason", quarantine_reason())
     early = tagged.filter(F.col("reason").isNotNull())
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
 

@@ -69,7 +69,7 @@ def deduplicated_rows(raw: DataFrame) -> DataFrame:
     return drop_duplicate_rows(complete_rows(raw))
 
 
-def _finish_cleaning(rows: DataFrame) -> DataFrame:
+def finish_cleaning(rows: DataFrame) -> DataFrame:
     """Trim, rename, label language and drop `tags` (rows stay one to one)."""
     rows = rename_columns(trim_text(rows, TRIMMED_COLUMNS), SNAPSHOT_RENAMES)
     rows = rows.withColumn("language", detect_language("video_title", "tags"))
@@ -78,7 +78,7 @@ def _finish_cleaning(rows: DataFrame) -> DataFrame:
 
 def clean_snapshots_with_zero_views(raw: DataFrame) -> DataFrame:
     """Cleaned snapshots before zero-view rows are removed (one row per distinct raw row)."""
-    return _finish_cleaning(deduplicated_rows(raw))
+    return finish_cleaning(deduplicated_rows(raw))
 
 
 def clean_snapshots(raw: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def collapsible_rows(raw: DataFrame) -> DataFrame:
     skip the separate 13-column deduplication shuffle: the collapse's own map-side
     partial aggregate absorbs the copies and the result is the same.
     """
-    return drop_zero_rows(_finish_cleaning(complete_rows(raw)), "view_count")
+    return drop_zero_rows(finish_cleaning(complete_rows(raw)), "view_count")
 
 
 def build_videos(raw: DataFrame, category_doc: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ analysis functions in `trendspark.plans.analyses` at the stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.lookup import flatten_categories as _flatten
@@ -21,10 +23,15 @@ from .plans.inputs import (
     category_document,
     clean_from,
     clean_with_zero_views_from,
+    increment_snapshots,
     raw_snapshots,
     videos_from,
 )
+from .plans.jobs import export_videos_csv as _export_csv
+from .plans.jobs import run_quarantine
+from .plans.store import VideoStore
 from .plans.videos import clean_snapshots as _clean
+from .session import scratch_path
 
 # --- the ETL and its stages --------------------------------------------------------
 
@@ -321,3 +328,31 @@ def approx_describe_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_category_distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_category_distinct_channels(videos_from(spark, folder))
+
+
+# --- jobs that write their outputs --------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's outputs under the session's shared checkpoint folder."""
+    return scratch_path(spark, f"{job}-{uuid.uuid4().hex}")
+
+
+def quarantine_bad_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes quarantined and accepted rows to a run folder; returns the quarantined rows."""
+    out = _run_folder(spark, "quarantine")
+    run_quarantine(raw_snapshots(spark, folder), f"{out}/quarantine", f"{out}/accepted")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def export_videos_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the videos table as a CSV folder in a run folder; returns it as read back."""
+    return _export_csv(videos_from(spark, folder), _run_folder(spark, "videos-csv"))
+
+
+def merge_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds a video store from the snapshots, merges the later delivery, returns the videos."""
+    store = VideoStore(spark, _run_folder(spark, "video-store"))
+    doc = category_document(spark, folder)
+    store.merge_snapshots(raw_snapshots(spark, folder), doc)
+    return store.merge_snapshots(increment_snapshots(spark, folder), doc)
