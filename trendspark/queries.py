@@ -19,6 +19,8 @@ from .plans import approx as X
 from .plans import profiles as P
 from .plans import quality as Q
 from .plans import reports as R
+from .plans.language_model import language_model_backfill as _backfill
+from .plans.language_model import video_texts
 from .plans.inputs import (
     category_document,
     clean_from,
@@ -356,3 +358,8 @@ def merge_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     doc = category_document(spark, folder)
     store.merge_snapshots(raw_snapshots(spark, folder), doc)
     return store.merge_snapshots(increment_snapshots(spark, folder), doc)
+
+
+def language_model_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos with keyword-rule and learned language labels (Unknown ones backfilled)."""
+    return _backfill(video_texts(raw_snapshots(spark, folder)))
