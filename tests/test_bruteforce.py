@@ -143,3 +143,19 @@ def test_language_backfill_keeps_rule_labels(spark):
         if r["rule_language"] != "Unknown":
             assert r["language"] == r["rule_language"]
         assert 0.0 <= r["confidence"] <= 1.0
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
+    from pyspark.sql import functions as F
+
+    from trendspark.operators.quantiles import exact_quantiles
+
+    # One value holds a third of the rows; another column is partly null.
+    rows = [(7 if i % 3 == 0 else i, None if i % 4 == 0 else -i * 0.5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a long, b double")
+    got = {r["column_name"]: r for r in exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, [0.1, 0.5, 0.9]).collect()}
+    pdf = df.toPandas()
+    for c in ["a", "b"]:
+        x = pdf[c].dropna().astype(float).to_numpy()
+        assert got[c]["n"] == len(x)
+        assert [got[c]["q0"], got[c]["q1"], got[c]["q2"]] == pytest.approx(list(np.quantile(x, [0.1, 0.5, 0.9])))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions.measures import round_ratio
 from ..operators.cleaning import UNICODE_WHITESPACE, strip_chars
+from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import order_spec, top_k
 from ..schemas import COUNTER_COLUMNS
 from .videos import (
@@ -161,9 +162,10 @@ def profile_describe(v: DataFrame, exact: bool = True, accuracy: int = 100_000)
     sample standard deviation (integers only), min, quartiles and max; timestamps
     in seconds since the epoch. Quartiles interpolate linearly at q * (n - 1).
 
-    With `exact=False`, quartiles come from a bounded-memory sketch
-    (`percentile_approx` with the given accuracy) instead of the exact percentile,
-    whose final merge holds every distinct value of a column in one task.
+    Exact quartiles are computed by `operators.quantiles.exact_quantiles`, which
+    ranks counted values across range partitions instead of merging a column's
+    values in one task (it runs a few small jobs when called). With
+    `exact=False` they come from a bounded-memory sketch (`percentile_approx`).
     """
     text_cols = [f.name for f in v.schema.fields if isinstance(f.dataType, _TEXT_TYPES)]
     num_cols = [
@@ -207,25 +209,27 @@ def profile_describe(v: DataFrame, exact: bool = True, accuracy: int = 100_000)
         *[F.lit(None).cast("double").alias(c) for c in ("mean", "stddev", "min", "p25", "p50", "p75", "max")],
     )
 
-    # Numbers: one aggregate over all numeric columns.
+    # Numbers: one aggregate for the moments, and distributed exact (or sketched) quartiles.
     aggs = []
     for i, c in enumerate(num_cols):
         x = _numeric_value(v, c)
-        q = (
-            F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-            if exact
-            else F.percentile_approx(x, QUARTILES, accuracy)
-        )
         is_time = isinstance(v.schema[c].dataType, T.TimestampType)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             (F.lit(None).cast("double") if is_time else F.stddev_samp(x)).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, QUARTILES, accuracy).alias(f"q{i}"))
     wide = v.agg(*aggs)
+    if exact:
+        quartiles = exact_quantiles(v, {c: _numeric_value(v, c) for c in num_cols}, QUARTILES)
+        q = {r["column_name"]: [r["q0"], r["q1"], r["q2"]] for r in quartiles.collect()}
+        quart = {c: [F.lit(x).cast("double") for x in q[c]] for c in num_cols}
+    else:
+        quart = {c: [F.col(f"q{i}")[j].cast("double") for j in range(3)] for i, c in enumerate(num_cols)}
     rows = [
         (
             c,
@@ -234,9 +238,7 @@ def profile_describe(v: DataFrame, exact: bool = True, accuracy: int = 100_000)
                 F.col(f"mean{i}"),
                 F.col(f"sd{i}"),
                 F.col(f"min{i}"),
-                F.col(f"q{i}")[0].cast("double"),
-                F.col(f"q{i}")[1].cast("double"),
-                F.col(f"q{i}")[2].cast("double"),
+                *quart[c],
                 F.col(f"max{i}"),
             ],
         )

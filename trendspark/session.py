@@ -20,14 +20,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the setting is absent (a local session, as in tests) a fresh folder is
     created and recorded in the setting, so later calls in the session reuse it.
+    The folder is also made the context's checkpoint directory, for `checkpoint()`.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
-    if configured:
-        return configured
-    folder = tempfile.mkdtemp(prefix="trendspark-checkpoint-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="trendspark-checkpoint-")
+        spark.conf.set(CHECKPOINT_KEY, configured)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
