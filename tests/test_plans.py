@@ -14,10 +14,11 @@ def plan(df) -> str:
 def test_build_videos_plan(spark):
     p = plan(queries.build_videos(spark, sf("sf0.001")))
     assert "PythonUDF" not in p and "BatchEvalPython" not in p
-    assert "BroadcastHashJoin" in p
+    assert "Join" not in p  # the category lookup is small enough to inline
     assert "PushedFilters: [IsNotNull(view_count), Not(EqualTo(view_count,0))]" in p
     assert "description" not in p.split("ReadSchema:")[1].split("\n")[0]
-    # The collapse is the only shuffle on the snapshot side: no separate deduplication.
+    # One shuffle on the snapshot side: no separate deduplication, and the
+    # collapse reuses the partitioning when the input had to be spread out.
     assert p.count("Exchange hashpartitioning(video_id") == 1
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A lookup with at most this many rows is broadcast to every task; above it the
 # join falls back to a shuffled join so executor memory never has to hold it.
 BROADCAST_ROW_LIMIT = 1_000_000
+# A lookup with at most this many entries is inlined into the plan as a literal
+# map: no join and no broadcast stage at all.
+INLINE_ROW_LIMIT = 10_000
 
 # Integer text: optional surrounding spaces, an optional sign, then digits.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -70,6 +73,38 @@ def attach_lookup(
     return df.join(lookup, on=on, how="left")
 
 
+def small_lookup(doc: DataFrame, limit: int = INLINE_ROW_LIMIT) -> dict[int, str | None] | None:
+    """The id-to-name lookup as a dict when the document has at most `limit` items, else None.
+
+    The size is proven by fetching at most limit + 1 items; for each id the first
+    non-null name in document order wins (as in `category_lookup`).
+    """
+    items = doc.select(F.posexplode("items").alias("pos", "item")).select(
+        integer_from_text(F.col("item.id")).alias("category_id"),
+        F.col("item.snippet.title").alias("category_name"),
+        "pos",
+    )
+    rows = items.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    best: dict[int, tuple] = {}
+    for r in rows:
+        if r["category_id"] is None:
+            continue
+        key = (r["category_name"] is None, r["pos"], r["category_name"] or "")
+        if r["category_id"] not in best or key < best[r["category_id"]][0]:
+            best[r["category_id"]] = (key, r["category_name"])
+    return {k: v for k, (_, v) in best.items()}
+
+
+def map_lookup(key: "F.Column", mapping: dict) -> "F.Column":
+    """The mapped value of `key` from a literal map (null when absent)."""
+    if not mapping:
+        return F.lit(None).cast("string")
+    pairs = [x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v).cast("string"))]
+    return F.create_map(*pairs)[key]
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls in the named columns with defaults."""
     return df.fillna(dict(defaults))

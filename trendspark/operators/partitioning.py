@@ -1,0 +1,25 @@
+"""Keeping enough tasks busy when an input arrives in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def ensure_parallelism(
+    df: DataFrame, key: str | None = None, min_partitions: int | None = None
+) -> DataFrame:
+    """Spread rows over `min_partitions` tasks when the input has fewer splits.
+
+    A small table stored as a single row group (or any unsplittable file) is read
+    by one task, leaving every other core idle for the per-row parsing and
+    labelling that follows. Large inputs already have at least as many splits as
+    the cluster has cores and are returned unchanged, so they pay no shuffle.
+
+    With `key`, rows are hash-partitioned by it, so a later aggregation on that
+    key reuses this partitioning instead of shuffling again; without it they are
+    spread round-robin.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)

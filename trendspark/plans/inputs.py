@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.partitioning import ensure_parallelism
 from ..session import use_utc
 from ..sources.tables import read_named_categories, read_named_snapshots
 from .videos import build_videos, clean_snapshots, clean_snapshots_with_zero_views
@@ -19,15 +20,15 @@ CATEGORIES = "category_feed"
 
 
 def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw snapshot rows as delivered."""
+    """Raw snapshot rows as delivered (spread over all cores when stored in too few splits)."""
     use_utc(spark)
-    return read_named_snapshots(spark, folder, SNAPSHOTS)
+    return ensure_parallelism(read_named_snapshots(spark, folder, SNAPSHOTS), "video_id")
 
 
 def increment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The later delivery of snapshot rows."""
     use_utc(spark)
-    return read_named_snapshots(spark, folder, INCREMENT)
+    return ensure_parallelism(read_named_snapshots(spark, folder, INCREMENT), "video_id")
 
 
 def category_document(spark: SparkSession, folder: str) -> DataFrame:

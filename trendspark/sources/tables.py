@@ -14,18 +14,30 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _read(spark: SparkSession, path: str, format: str, schema: T.StructType) -> DataFrame:
+    """Read with the declared schema where the format binds columns by name.
+
+    Parquet and ORC resolve a declared schema by column name, which also spares
+    the job that would otherwise read file footers to infer it. Other formats
+    are read with their own schema and conformed by name afterwards.
+    """
+    if format in ("parquet", "orc"):
+        return spark.read.schema(schema).format(format).load(path)
+    return spark.read.format(format).load(path)
+
+
 def read_snapshot_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Raw snapshots from a columnar table, bound by column name to the declared types.
 
     Only the columns a query uses are read from disk: the cast projection is
     pruned by the optimizer like any other.
     """
-    return conform(spark.read.format(format).load(path), SNAPSHOT_SCHEMA)
+    return conform(_read(spark, path, format, SNAPSHOT_SCHEMA), SNAPSHOT_SCHEMA)
 
 
 def read_category_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """The category document(s) from a columnar table, one row per document."""
-    return conform(spark.read.format(format).load(path), CATEGORY_DOCUMENT_SCHEMA)
+    return conform(_read(spark, path, format, CATEGORY_DOCUMENT_SCHEMA), CATEGORY_DOCUMENT_SCHEMA)
 
 
 def table_path(base: str, name: str) -> str:
