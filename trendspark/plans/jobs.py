@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.partitioning import ensure_parallelism
 from ..schemas import VIDEO_SCHEMA
 from ..session import use_utc
 from ..sources.files import read_category_json, read_snapshots_csv
@@ -23,8 +24,10 @@ def read_snapshots(spark: SparkSession, path: str, format: str = "parquet") -> D
     """Raw snapshots from CSV files (by header name) or any Spark table format (by column name)."""
     use_utc(spark)
     if format == "csv":
-        return read_snapshots_csv(spark, path)
-    return read_snapshot_table(spark, path, format)
+        raw = read_snapshots_csv(spark, path)
+    else:
+        raw = read_snapshot_table(spark, path, format)
+    return ensure_parallelism(raw, "video_id")
 
 
 def read_categories(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:

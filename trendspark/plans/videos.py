@@ -26,6 +26,7 @@ from ..operators.cleaning import (
     rename_columns,
     trim_text,
 )
+from ..operators.collapse import first_by, last_by
 from ..operators.lookup import (
     INLINE_ROW_LIMIT,
     attach_lookup,
@@ -105,11 +106,9 @@ def video_state(clean: DataFrame) -> DataFrame:
 
 def _state_aggregates(raw_rows: bool) -> list:
     if raw_rows:
-        first = F.struct(*[F.col(c) for c in [*SNAPSHOT_ORDER, *FIRST_ATTRIBUTES]])
-        last = F.struct(*[F.col(c) for c in [*SNAPSHOT_ORDER, "video_title"]])
         return [
-            F.min(first).alias("first_row"),
-            F.max(last).alias("last_row"),
+            first_by(SNAPSHOT_ORDER, FIRST_ATTRIBUTES, "first_row"),
+            last_by(SNAPSHOT_ORDER, ["video_title"], "last_row"),
             *[F.max(c).alias(c) for c in COUNTERS],
             F.min("trending_date").alias("first_trending_date"),
             F.max("trending_date").alias("last_trending_date"),
