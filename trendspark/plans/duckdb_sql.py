@@ -462,3 +462,55 @@ STREAM_DAILY_TRENDING_SQL = WITH_CLEANING + (
 
 INGEST_SNAPSHOT_CSV_SQL = "SELECT * FROM trending_snapshots"
 INGEST_CATEGORY_JSON_SQL = "SELECT * FROM category_feed"
+
+# --- pipeline stages ----------------------------------------------------------------
+
+SINK_TABLE_SQL = BUILD_VIDEOS_SQL
+PROJECT_VIDEOS_SQL = BUILD_VIDEOS_SQL
+CAST_CATEGORY_ID_SQL = FLATTEN_CATEGORIES_SQL
+FILTER_ZERO_VIEWS_SQL = CLEAN_SNAPSHOTS_SQL
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (channelId, thumbnail_link, description) FROM trending_snapshots"
+PARSE_TIMESTAMPS_SQL = WITH_CLEANING + "SELECT * FROM kept"
+DROP_NULL_ROWS_SQL = WITH_CLEANING + "SELECT * FROM complete"
+DROP_DUPLICATE_ROWS_SQL = WITH_CLEANING + "SELECT * FROM distinct_rows"
+TRIM_TEXT_SQL = WITH_CLEANING + (
+    "SELECT * REPLACE (trim(title, ' ') AS title, trim(channelTitle, ' ') AS channelTitle) "
+    "FROM distinct_rows"
+)
+RENAME_COLUMNS_SQL = WITH_CLEANING + (
+    "SELECT video_id, trim(title, ' ') AS video_title, publishedAt AS published_at, "
+    "trim(channelTitle, ' ') AS channel_title, categoryId AS category_id, trending_date, tags, "
+    "view_count, likes, dislikes, comment_count, comments_disabled, ratings_disabled FROM distinct_rows"
+)
+DETECT_LANGUAGE_SQL = WITH_CLEANING + "SELECT * FROM k0"
+COLLAPSE_SNAPSHOTS_SQL = WITH_VIDEOS + (
+    "SELECT video_id, fr.p AS published_at, fr.c AS channel_title, fr.lang AS language, "
+    "fr.g AS category_id, fr.cd AS comments_disabled, fr.rd AS ratings_disabled, lr.x AS video_title, "
+    "view_count, likes, dislikes, comment_count, first_trending_date, last_trending_date FROM state"
+)
+DAYS_TO_TREND_SQL = WITH_VIDEOS + "SELECT video_id, published_at, first_trending_date, days_to_trend FROM v"
+DAYS_TRENDING_SQL = WITH_VIDEOS + (
+    "SELECT video_id, first_trending_date, last_trending_date, days_trending FROM v"
+)
+JOIN_CATEGORIES_SQL = WITH_VIDEOS + (
+    "SELECT s.fr.g AS category_id, s.video_id, lk.category_name "
+    "FROM state s LEFT JOIN lookup lk ON s.fr.g = lk.category_id"
+)
+FILL_UNKNOWN_CATEGORY_SQL = WITH_VIDEOS + "SELECT video_id, category_name FROM v"
+INTERACTION_RATE_SQL = WITH_VIDEOS + (
+    f"SELECT video_id, {sql_round('likes + dislikes + comment_count', 'view_count', 100)} "
+    "AS interaction_rate FROM v"
+)
+FLAG_PERCENTAGE_SQL = WITH_VIDEOS + (
+    f"SELECT {_pct('comments_disabled')} AS comments_disabled_percentage, "
+    f"{_pct('ratings_disabled')} AS ratings_disabled_percentage FROM v"
+)
+ROUNDED_AVERAGE_SQL = WITH_VIDEOS + (
+    f"SELECT {sql_round('sum(view_count)', 'count(view_count)')} AS average_views, "
+    f"{_AVG_DAYS} AS average_days_to_trend FROM v"
+)
+EXTRACT_YEAR_SQL = WITH_VIDEOS + (
+    "SELECT video_id, CAST(year(published_at) AS INTEGER) AS published_year, "
+    "CAST(year(first_trending_date) AS INTEGER) AS trending_year FROM v"
+)
+WEEKDAY_NAME_SQL = WITH_VIDEOS + f"SELECT video_id, {_WEEKDAY} AS weekday FROM v"

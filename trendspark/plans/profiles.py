@@ -16,6 +16,7 @@ from ..operators.cleaning import UNICODE_WHITESPACE, strip_chars
 from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import order_spec, top_k
 from ..schemas import COUNTER_COLUMNS
+from ..session import checkpoint_root
 from .videos import (
     TIMESTAMP_COLUMNS,
     complete_rows,
@@ -154,7 +155,9 @@ def _numeric_value(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def profile_describe(v: DataFrame, exact: bool = True, accuracy: int = 100_000) -> DataFrame:
+def profile_describe(
+    v: DataFrame, exact: bool = True, accuracy: int = 100_000, materialize: bool = True
+) -> DataFrame:
     """Summary statistics for every column.
 
     Text and boolean columns: non-null count, distinct values, most frequent value
@@ -166,7 +169,13 @@ def profile_describe(v: DataFrame, exact: bool = True, accuracy: int = 100_000)
     ranks counted values across range partitions instead of merging a column's
     values in one task (it runs a few small jobs when called). With
     `exact=False` they come from a bounded-memory sketch (`percentile_approx`).
+
+    The statistics take several passes over `v`; with `materialize` the input is
+    checkpointed once (to the shared checkpoint folder) so its plan runs only once.
     """
+    if materialize:
+        checkpoint_root(v.sparkSession)
+        v = v.checkpoint(eager=True)
     text_cols = [f.name for f in v.schema.fields if isinstance(f.dataType, _TEXT_TYPES)]
     num_cols = [
         f.name

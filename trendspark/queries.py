@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions import measures as M
+from .functions import timestamps as TS
+from .operators import cleaning as S
+from .operators.lookup import attach_lookup, category_lookup
 from .operators.lookup import flatten_categories as _flatten
 from .plans import analyses as A
 from .plans import approx as X
@@ -32,8 +36,12 @@ from .plans.inputs import (
 from .plans.jobs import export_videos_csv as _export_csv
 from .plans.jobs import run_quarantine
 from .plans.store import VideoStore
+from .plans import videos as V
 from .plans.videos import clean_snapshots as _clean
+from .schemas import IGNORED_SNAPSHOT_COLUMNS, SNAPSHOT_RENAMES, VIDEO_SCHEMA
 from .session import scratch_path
+from .sources.sinks import write_table
+from .sources.tables import conform
 
 # --- the ETL and its stages --------------------------------------------------------
 
@@ -363,3 +371,128 @@ def merge_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Videos with keyword-rule and learned language labels (Unknown ones backfilled)."""
     return _backfill(video_texts(raw_snapshots(spark, folder)))
+
+
+# --- pipeline stages, each as a table -----------------------------------------------
+
+
+def sink_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the videos table as Parquet to a run folder (replacing it) and reads it back."""
+    target = _run_folder(spark, "videos-table")
+    write_table(videos_from(spark, folder), target)
+    return spark.read.parquet(target)
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw snapshots without the three columns the cleaning ignores."""
+    return S.drop_columns(raw_snapshots(spark, folder), IGNORED_SNAPSHOT_COLUMNS)
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13 kept columns with both timestamps parsed (invalid text is null)."""
+    return V.parsed_kept_rows(raw_snapshots(spark, folder))
+
+
+def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed rows without any null."""
+    return V.complete_rows(raw_snapshots(spark, folder))
+
+
+def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows with identical copies removed."""
+    return V.deduplicated_rows(raw_snapshots(spark, folder))
+
+
+def trim_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct complete rows with spaces stripped from title and channel name."""
+    return S.trim_text(V.deduplicated_rows(raw_snapshots(spark, folder)), V.TRIMMED_COLUMNS)
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed rows under their clean column names."""
+    return S.rename_columns(trim_text(spark, folder), SNAPSHOT_RENAMES)
+
+
+def detect_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned snapshots with their keyword language, before zero-view rows are removed."""
+    return clean_with_zero_views_from(spark, folder)
+
+
+def filter_zero_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned snapshots without zero-view rows."""
+    return clean_from(spark, folder)
+
+
+def collapse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per video from the cleaned snapshots, before day counts and category names."""
+    state = V.video_state(V.collapsible_rows(raw_snapshots(spark, folder)))
+    return V.finish_state(state).drop("days_to_trend", "days_trending")
+
+
+def days_to_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: publication instant, first trending day and the UTC calendar days between."""
+    return videos_from(spark, folder).select("video_id", "published_at", "first_trending_date", "days_to_trend")
+
+
+def days_trending(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: first and last trending day and the inclusive span in days."""
+    return videos_from(spark, folder).select(
+        "video_id", "first_trending_date", "last_trending_date", "days_trending"
+    )
+
+
+def cast_category_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened lookup with integer ids (text that is not an integer becomes null)."""
+    return _flatten(category_document(spark, folder))
+
+
+def join_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: its category id and the name the lookup gives it (null when unmatched)."""
+    state = V.video_state(V.collapsible_rows(raw_snapshots(spark, folder)))
+    videos = V.finish_state(state).select("video_id", "category_id")
+    return attach_lookup(videos, category_lookup(category_document(spark, folder)), on="category_id")
+
+
+def fill_unknown_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: category name with unmatched ids named Unknown Category."""
+    return videos_from(spark, folder).select("video_id", "category_name")
+
+
+def project_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 video columns in their fixed order."""
+    return conform(videos_from(spark, folder), VIDEO_SCHEMA)
+
+
+def interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: interactions per 100 views, rounded half up (null for zero views)."""
+    return videos_from(spark, folder).select("video_id", M.interaction_rate().alias("interaction_rate"))
+
+
+def flag_percentage(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentages of videos with comments and with ratings disabled."""
+    return videos_from(spark, folder).agg(
+        M.flag_percentage("comments_disabled").alias("comments_disabled_percentage"),
+        M.flag_percentage("ratings_disabled").alias("ratings_disabled_percentage"),
+    )
+
+
+def rounded_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean views and mean days to trend over all videos, to two decimals."""
+    return videos_from(spark, folder).agg(
+        M.rounded_average("view_count").alias("average_views"),
+        M.rounded_average("days_to_trend").alias("average_days_to_trend"),
+    )
+
+
+def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: UTC year of publication and of the first trending day."""
+    return videos_from(spark, folder).select(
+        "video_id",
+        TS.utc_year("published_at").alias("published_year"),
+        TS.utc_year("first_trending_date").alias("trending_year"),
+    )
+
+
+def weekday_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: full English weekday name of the publication instant in UTC."""
+    return videos_from(spark, folder).select("video_id", TS.weekday_name("published_at").alias("weekday"))
