@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 
 import pytest
@@ -111,4 +110,3 @@ def test_stream_quarantine_matches_batch(spark, base, tmp_folder):
     assert as_multiset(collect(got_q)) == as_multiset(collect(q))
     assert as_multiset(collect(accepted_rows(spark, f"{tmp_folder}/v"))) == as_multiset(collect(k))
     assert got_q.count() + k.count() == doubled.count()
-    assert os.path.isdir(f"{tmp_folder}/v/seen")

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over snapshot files arriving in a folder.
 
-Every job is restart-safe: progress lives in the streaming checkpoint, and each
-micro-batch writes only into locations named by its batch id (overwriting them),
-reading only what earlier batches wrote. A batch replayed after a failure
-therefore rewrites exactly what it wrote before, so no row is lost or counted
-twice. No watermark is used: late rows are always counted in their own day.
+Every job is restart-safe: progress and operator state live in the streaming
+checkpoint, and each micro-batch writes only into locations named by its batch
+id (overwriting them). A batch replayed after a failure therefore rewrites
+exactly what it wrote before, so no row is lost or counted twice. No watermark
+is used: late rows are always counted in their own day, at the price of state
+that keeps every distinct row (or video and day) seen.
 
 Run with `trigger="available_now"` to process everything present and stop
 (several micro-batches, bounded by `max_files_per_trigger`), or with a
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timestamps import utc_date
-from ..plans.quality import _surplus_copies, quarantine_reason
+from ..plans.quality import quarantine_reason
 from ..plans.store import VideoStore
 from ..plans.videos import complete_rows, finish_cleaning
 from ..schemas import KEPT_SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from ..sources.files import hadoop_fs
 from ..sources.sinks import write_table
 
 BATCH_COLUMN = "batch_id"
@@ -50,23 +51,6 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/{BATCH_COLUMN}={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before `batch_id` (partition-pruned), or None if there are none."""
-    path = f"{root.rstrip('/')}/{table}"
-    fs, hpath = hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    earlier = [
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith(f"{BATCH_COLUMN}=")
-        and int(st.getPath().getName().split("=", 1)[1]) < batch_id
-    ]
-    if not earlier:
-        return None
-    return spark.read.option("basePath", path).parquet(*earlier)
-
-
 # --- videos table ---------------------------------------------------------------------
 
 
@@ -152,6 +136,25 @@ def daily_trending(spark: SparkSession, root: str) -> DataFrame:
 # --- quarantine --------------------------------------------------------------------------
 
 
+_SEEN_STATE = "seen boolean"
+
+
+def _quarantine_groups(key, batches, state):
+    """Reasons for one group of identical valid rows arriving in a micro-batch.
+
+    The first copy ever seen is accepted (or set aside as zero_views); every
+    later copy, in this batch or any later one, is a duplicate.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    reasons = pd.Series(["duplicate"] * len(rows), dtype=object)
+    if not state.exists:
+        reasons.iloc[0] = "zero_views" if rows["view_count"].iloc[0] == 0 else None
+        state.update((True,))
+    yield rows.assign(reason=reasons)
+
+
 def start_quarantine(
     spark: SparkSession,
     source: str,
@@ -162,45 +165,42 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Validate arriving rows: quarantine rejects with a reason, pass accepted cleaned rows on.
 
-    A row identical (in the 13 kept columns) to one seen in any earlier batch is a
-    duplicate however far apart the copies arrive: each batch records the rows it
-    accepted first in `seen/`, and checks its own rows against earlier batches' records.
+    Rows with a bad timestamp or a missing value are rejected as they arrive.
+    The rest are grouped by their 13 kept columns in a stateful operator whose
+    per-group state records that the row has been seen, so a copy is a
+    duplicate however far apart the copies arrive. State lives in the streaming
+    checkpoint and is partitioned by row, so each batch only touches the rows it
+    brings; a group's size is bounded by the micro-batch size.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = snapshot_stream(spark, source, max_files_per_trigger).select(*KEPT_SNAPSHOT_COLUMNS)
+    tagged = rows.withColumn("reason", quarantine_reason())
+    early = tagged.filter(F.col("reason").isNotNull())
+    out_schema = T.StructType(
+        [SNAPSHOT_SCHEMA[c] for c in KEPT_SNAPSHOT_COLUMNS] + [T.StructField("reason", T.StringType())]
+    )
+    checked = (
+        tagged.filter(F.col("reason").isNull())
+        .drop("reason")
+        .groupBy(*KEPT_SNAPSHOT_COLUMNS)
+        .applyInPandasWithState(
+            _quarantine_groups, out_schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    stream = early.unionByName(checked)
 
-    def validate(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.select(*KEPT_SNAPSHOT_COLUMNS).withColumn("reason", quarantine_reason())
-        kept = kept.persist()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         try:
-            early = kept.filter(F.col("reason").isNotNull())
-            valid = kept.filter(F.col("reason").isNull()).drop("reason")
-            keepers, surplus = _surplus_copies(valid, KEPT_SNAPSHOT_COLUMNS)
-            seen = _earlier_batches(spark, root, "seen", batch_id)
-            if seen is not None:
-                seen = seen.select(*KEPT_SNAPSHOT_COLUMNS)
-                repeated = keepers.join(seen, KEPT_SNAPSHOT_COLUMNS, "left_semi")
-                first = keepers.join(seen, KEPT_SNAPSHOT_COLUMNS, "left_anti")
-            else:
-                repeated = None
-                first = keepers
-            duplicates = surplus if repeated is None else surplus.unionByName(repeated)
-            quarantined = (
-                early.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
-                .unionByName(
-                    first.filter(F.col("view_count") == 0).withColumn("reason", F.lit("zero_views"))
-                )
-            )
-            write_table(first, _batch_path(root, "seen", batch_id))
-            write_table(quarantined, _batch_path(root, "quarantine", batch_id))
-            accepted = finish_cleaning(
-                complete_rows(
-                    spark.read.parquet(_batch_path(root, "seen", batch_id))
-                ).filter(F.col("view_count") != 0)
-            )
+            write_table(batch.filter(F.col("reason").isNotNull()), _batch_path(root, "quarantine", batch_id))
+            accepted = batch.filter(F.col("reason").isNull()).drop("reason")
+            accepted = finish_cleaning(complete_rows(accepted))
             write_table(accepted, _batch_path(root, "accepted", batch_id))
         finally:
-            kept.unpersist()
+            batch.unpersist()
 
-    return _start(snapshot_stream(spark, source, max_files_per_trigger), validate, checkpoint, trigger)
+    return _start(stream, write_batch, checkpoint, trigger)
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
