@@ -83,3 +83,20 @@ def test_export_reads_back_and_replaces(spark, tmp_folder):
     header = [f for f in os.listdir(path) if f.endswith(".csv")]
     with open(os.path.join(path, header[0]), encoding="utf-8") as fh:
         assert fh.readline().strip().startswith("video_id,video_title,channel_title")
+
+
+def test_command_line_job(spark, tmp_folder, capsys):
+    from trendspark.job import main
+
+    base = sf("sf0.001")
+    raw = read_named_snapshots(spark, base)
+    write_csv(raw, f"{tmp_folder}/csv")
+    main(["build", "--snapshots", f"{tmp_folder}/csv", "--snapshots-format", "csv",
+          "--categories", f"{base}/category_feed.parquet", "--target", f"{tmp_folder}/videos"])
+    main(["quarantine", "--snapshots", f"{base}/trending_snapshots.parquet",
+          "--quarantine", f"{tmp_folder}/q", "--accepted", f"{tmp_folder}/k"])
+    out = capsys.readouterr().out
+    assert "rows written to" in out and ("duplicate" in out or "missing_value" in out)
+    built = spark.read.parquet(f"{tmp_folder}/videos")
+    assert built.count() == build_videos(raw, read_named_categories(spark, base)).count()
+    assert spark.read.parquet(f"{tmp_folder}/q").count() + spark.read.parquet(f"{tmp_folder}/k").count() == raw.count()
