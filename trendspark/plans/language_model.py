@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.language import LANGUAGE_RULES, UNKNOWN_LANGUAGE, detect_language
 from ..operators.cleaning import drop_zero_rows, rename_columns, trim_text
 from ..schemas import SNAPSHOT_RENAMES
+from ..session import checkpoint_root
 from .videos import TRIMMED_COLUMNS, complete_rows
 
 # Unicode scripts of the languages the rule knows, as Java regex script names.
@@ -89,9 +90,18 @@ def _tokens() -> Column:
     return F.concat(words, scripts, channel)
 
 
-def with_features(texts: DataFrame) -> DataFrame:
-    """Add the token array used as the model input."""
-    return texts.withColumn("tokens", _tokens())
+def with_features(texts: DataFrame, materialize: bool = True) -> DataFrame:
+    """Add the token array used as the model input.
+
+    Fitting and scoring read the result several times; with `materialize` it is
+    checkpointed once to the shared checkpoint folder, so the per-video texts
+    are computed once.
+    """
+    featured = texts.withColumn("tokens", _tokens())
+    if not materialize:
+        return featured
+    checkpoint_root(featured.sparkSession)
+    return featured.checkpoint(eager=True)
 
 
 def _holdout(videos: DataFrame) -> Column:
@@ -124,7 +134,7 @@ def evaluate(texts: DataFrame) -> DataFrame:
     Returns one row with the test size, the model's accuracy and the accuracy of
     always answering the most common training label (the baseline to beat).
     """
-    labelled = with_features(texts.filter(F.col("rule_language") != UNKNOWN_LANGUAGE))
+    labelled = with_features(texts).filter(F.col("rule_language") != UNKNOWN_LANGUAGE)
     train_set = labelled.filter(~_holdout(labelled))
     test_set = labelled.filter(_holdout(labelled))
     model = train(train_set)

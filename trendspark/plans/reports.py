@@ -20,7 +20,6 @@ from ..functions.measures import (
     rounded_average,
 )
 from ..functions.timestamps import utc_year
-from ..operators.ranking import best_per_group
 
 
 def report_filter(
@@ -103,22 +102,27 @@ def report_channels(v: DataFrame) -> DataFrame:
 def report_languages(v: DataFrame) -> DataFrame:
     """One row per language: videos, mean views, pooled rate and the leading category.
 
-    Both inputs of the final join have one row per language label, a set bounded
-    by the labelling rules, so the join is between two tiny tables.
+    One pass: videos are first aggregated per (language, category) with every
+    sum the report needs, then per language, where the totals are re-summed and
+    the leading category is the min of (-views, name).
     """
-    measures = v.groupBy("language").agg(
-        F.count(F.lit(1)).alias("total_trending_videos"),
-        rounded_average("view_count").alias("average_views"),
-        pooled_interaction_rate().alias("interaction_rate"),
+    num, _ = pooled_interaction_sums()
+    cells = v.groupBy("language", "category_name").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("view_count").alias("views"),
+        num.alias("interactions"),
+    )
+    per_language = cells.groupBy("language").agg(
+        F.sum("videos").alias("total_trending_videos"),
+        F.sum("views").alias("views"),
+        F.sum("interactions").alias("interactions"),
+        F.min(F.struct((-F.col("views")).alias("neg"), F.col("category_name").alias("name"))).alias("top"),
     )
-    pairs = v.groupBy("language", "category_name").agg(F.sum("view_count").alias("views"))
-    leaders = best_per_group(pairs, "language", "views", "category_name", "top_category_views")
-    leaders = leaders.withColumnRenamed("category_name", "top_category")
-    return measures.join(leaders, "language", "left").select(
+    return per_language.select(
         "language",
         "total_trending_videos",
-        "average_views",
-        "interaction_rate",
-        "top_category",
-        "top_category_views",
+        round_ratio("views", "total_trending_videos").alias("average_views"),
+        round_ratio("interactions", "views", factor=100).alias("interaction_rate"),
+        F.col("top.name").alias("top_category"),
+        (-F.col("top.neg")).alias("top_category_views"),
     )
