@@ -93,7 +93,7 @@ def quality_engagement_bounds(k: DataFrame) -> DataFrame:
 
 
 def quality_audit(raw: DataFrame, category_doc: DataFrame) -> DataFrame:
-    """Every cleaning-stage check with its violation count, rows checked and verdict.
+    """Every cleaning-stage check with its violation count, rows checked and pass or fail.
 
     All snapshot checks come from one grouped pass: raw rows are grouped by their
     13 kept (parsed) columns with a copy count, a partially aggregated shuffle, and
