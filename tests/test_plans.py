@@ -40,3 +40,11 @@ def test_best_per_group_uses_aggregates_not_global_windows(spark):
 def test_top_n_per_group_limits_before_shuffle(spark):
     p = plan(queries.top_videos_per_category(spark, sf("sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_cleaning_runs_in_whole_stage_codegen(spark):
+    df = queries.clean_snapshots(spark, sf("sf0.001"))
+    df.collect()
+    p = plan(df).split("Initial Plan")[0]
+    project_lines = [line for line in p.splitlines() if "Project [" in line and "CASE WHEN" in line]
+    assert project_lines and all(line.lstrip(" :+-").startswith("*(") for line in project_lines)

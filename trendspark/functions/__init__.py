@@ -1,0 +1 @@
+"""Column expressions: timestamp parsing and UTC calendar fields, the language rule, exact measures."""

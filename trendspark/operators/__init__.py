@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, collapse, lookup joins, ranking, quantiles, partitioning."""

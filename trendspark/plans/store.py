@@ -19,7 +19,9 @@ Layout under the store's root folder:
 
 Each merge writes a new state version next to the old ones instead of
 overwriting the folder it reads from, so a failure mid-write never damages the
-last good state; the newest version with a `_SUCCESS` marker is current.
+last good state; the newest version with a `_SUCCESS` marker is current. The
+videos table is then rewritten from that state; if a failure interrupts that
+write, running the merge again (a no-op for the state) republishes it.
 """
 
 from __future__ import annotations

@@ -1,0 +1 @@
+"""Structured Streaming jobs over snapshot files arriving in a folder."""
