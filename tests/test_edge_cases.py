@@ -138,3 +138,11 @@ def test_report_filter_and_reports_agree(spark, doc):
     cats = {r[0]: r for r in collect(R.report_categories(v))}
     for name, rate in collect(A.category_interaction_rate(v)):
         assert cats[name][4] == rate
+
+
+def test_describe_on_empty_input_has_every_column(spark, doc):
+    v = build_videos(snapshots(spark, []), doc)
+    rows = {r["column_name"]: r for r in P.profile_describe(v).collect()}
+    assert list(rows) == v.columns
+    assert rows["video_title"]["non_null"] == 0 and rows["video_title"]["top_value"] is None
+    assert rows["view_count"]["non_null"] == 0 and rows["view_count"]["p50"] is None

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.partitioning import ensure_parallelism
 from ..session import use_utc
-from ..sources.tables import read_named_categories, read_named_snapshots
+from ..sources.tables import read_named_categories, read_named_snapshots, table_path
 from .videos import build_videos, clean_snapshots, clean_snapshots_with_zero_views
 
 SNAPSHOTS = "trending_snapshots"
@@ -25,6 +25,12 @@ def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return ensure_parallelism(read_named_snapshots(spark, folder, SNAPSHOTS), "video_id")
 
 
+def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw snapshot table exactly as stored: its own column order and types."""
+    use_utc(spark)
+    return spark.read.parquet(table_path(folder, SNAPSHOTS))
+
+
 def increment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The later delivery of snapshot rows."""
     use_utc(spark)

@@ -209,6 +209,14 @@ def profile_describe(
         F.count(F.lit(1)).cast("long").alias("distinct_values"),
         F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("value"))).alias("top"),
     )
+    # Every text column gets a row, also when it has no values at all.
+    names = v.sparkSession.createDataFrame([(c,) for c in text_cols], "column_name string")
+    text = names.join(text, "column_name", "left").select(
+        "column_name",
+        F.coalesce("non_null", F.lit(0).cast("long")).alias("non_null"),
+        F.coalesce("distinct_values", F.lit(0).cast("long")).alias("distinct_values"),
+        "top",
+    )
     text = text.select(
         "column_name",
         "non_null",

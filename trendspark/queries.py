@@ -31,6 +31,7 @@ from .plans.inputs import (
     clean_with_zero_views_from,
     increment_snapshots,
     raw_snapshots,
+    stored_snapshots,
     videos_from,
 )
 from .plans.jobs import export_videos_csv as _export_csv
@@ -243,7 +244,7 @@ def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_schema(raw_snapshots(spark, folder))
+    return P.profile_schema(stored_snapshots(spark, folder))
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
