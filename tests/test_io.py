@@ -100,3 +100,16 @@ def test_command_line_job(spark, tmp_folder, capsys):
     built = spark.read.parquet(f"{tmp_folder}/videos")
     assert built.count() == build_videos(raw, read_named_categories(spark, base)).count()
     assert spark.read.parquet(f"{tmp_folder}/q").count() + spark.read.parquet(f"{tmp_folder}/k").count() == raw.count()
+
+
+def test_sql_over_registered_views(spark):
+    from trendspark.plans.analyses import category_video_count
+    from trendspark.plans.views import register_views
+
+    names = register_views(spark, sf("sf0.001"))
+    assert "videos" in names
+    got = spark.sql(
+        "SELECT category_name, count(*) AS total_trending_videos FROM videos "
+        "GROUP BY category_name ORDER BY total_trending_videos DESC, category_name"
+    )
+    assert collect(got) == collect(category_video_count(spark.table("videos")))
