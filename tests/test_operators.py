@@ -72,3 +72,19 @@ def test_ensure_parallelism(spark):
     assert ensure_parallelism(many, min_partitions=4) is many
     keyed = ensure_parallelism(one.withColumn("k", F.col("id") % 3), "k", min_partitions=4)
     assert keyed.rdd.getNumPartitions() == 4
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from trendspark import session
+
+    from .conftest import sf
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        path = f"{sf('sf0.01')}/trending_snapshots.parquet"
+        assert session.input_bytes(spark, [path]) > 0
+        n = session.size_for_input(spark, [path])
+        assert n == spark.sparkContext.defaultParallelism
+        assert session.size_for_input(spark, [path], explicit=True) == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

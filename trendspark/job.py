@@ -27,6 +27,7 @@ from .plans.jobs import (
     run_quarantine,
 )
 from .plans.store import VideoStore
+from .session import size_for_input
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"trendspark {args.command}").getOrCreate()
+    explicit = spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions")
+    size_for_input(spark, [args.snapshots], explicit=explicit)
     if args.command == "build":
         out = run_build_videos(
             spark,

@@ -35,3 +35,41 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A location under the shared checkpoint folder for an intermediate table."""
     return checkpoint_root(spark).rstrip("/") + "/" + name
+
+
+# Aim for shuffle partitions of about this many input bytes; adaptive execution
+# coalesces smaller ones after the fact, but cannot split ones that are too big.
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under the given paths (globs allowed), from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        for st in fs.globStatus(hpath) or []:
+            total += fs.getContentSummary(st.getPath()).getLength()
+    return total
+
+
+def size_for_input(spark: SparkSession, paths: list[str], explicit: bool = False) -> int:
+    """Set shuffle partitions from the input size (unless `explicit`) and enable adaptive execution.
+
+    Partitions are sized so each holds about TARGET_PARTITION_BYTES of input, never
+    fewer than the cluster's cores, and adaptive execution coalesces small ones and
+    splits skewed join partitions. Returns the partition count in effect.
+    """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if explicit:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-input_bytes(spark, paths) // TARGET_PARTITION_BYTES)
+    partitions = max(cores, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
