@@ -15,6 +15,7 @@ from ..functions.measures import round_ratio
 from ..operators.cleaning import UNICODE_WHITESPACE, strip_chars
 from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import order_spec, top_k
+from ..operators.reshape import stack_rows
 from ..schemas import COUNTER_COLUMNS
 from ..session import checkpoint_root
 from .videos import (
@@ -24,15 +25,6 @@ from .videos import (
 )
 
 
-def _stack(pairs: list[tuple[str, list[Column]]], names: list[str]) -> Column:
-    """An expression that turns one wide row into len(pairs) rows of (label, values...)."""
-    args: list[Column] = [F.lit(len(pairs))]
-    for label, values in pairs:
-        args.append(F.lit(label))
-        args.extend(values)
-    return F.stack(*args).alias(*names)
-
-
 def profile_preview(v: DataFrame, n: int = 5) -> DataFrame:
     """The n rows with the smallest video_id, in that order."""
     return top_k(v, n, asc=["video_id"])
@@ -46,7 +38,7 @@ def profile_schema(raw: DataFrame) -> DataFrame:
         (f.name, [F.lit(i + 1), F.lit(f.dataType.simpleString()), F.col(f"c{i}")])
         for i, f in enumerate(fields)
     ]
-    out = wide.select(_stack(rows, ["column_name", "position", "data_type", "non_null"]))
+    out = wide.select(stack_rows(rows, ["column_name", "position", "data_type", "non_null"]))
     return out.select(
         F.col("position").cast("int").alias("position"),
         "column_name",
@@ -82,7 +74,7 @@ def profile_null_counts(raw: DataFrame) -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
     )
     rows = [(c, [F.col(f"n{i}"), F.col("_total")]) for i, c in enumerate(cols)]
-    return wide.select(_stack(rows, ["column_name", "null_count", "total_rows"]))
+    return wide.select(stack_rows(rows, ["column_name", "null_count", "total_rows"]))
 
 
 def profile_duplicate_count(raw: DataFrame) -> DataFrame:
@@ -107,7 +99,7 @@ def profile_untrimmed_counts(raw: DataFrame) -> DataFrame:
         ]
     )
     return wide.select(
-        _stack([("title", [F.col("title")]), ("channelTitle", [F.col("channelTitle")])],
+        stack_rows([("title", [F.col("title")]), ("channelTitle", [F.col("channelTitle")])],
                ["column_name", "untrimmed"])
     )
 
@@ -133,7 +125,7 @@ def profile_zero_counts(k0: DataFrame, cols: list[str] = COUNTER_COLUMNS) -> Dat
     rows = [
         (c, [F.col(c), round_ratio(F.col(c), F.col("_total"), factor=100)]) for c in cols
     ]
-    return wide.select(_stack(rows, ["column_name", "zero_count", "zero_percentage"]))
+    return wide.select(stack_rows(rows, ["column_name", "zero_count", "zero_percentage"]))
 
 
 def profile_distinct_values(lookup: DataFrame, col: str = "category_id") -> DataFrame:
@@ -262,7 +254,7 @@ def profile_describe(
         for i, c in enumerate(num_cols)
     ]
     numbers = wide.select(
-        _stack(rows, ["column_name", "non_null", "mean", "stddev", "min", "p25", "p50", "p75", "max"])
+        stack_rows(rows, ["column_name", "non_null", "mean", "stddev", "min", "p25", "p50", "p75", "max"])
     ).select(
         "column_name",
         "non_null",
@@ -317,4 +309,4 @@ def approx_describe_quantiles(
     rows = [
         (c, [F.col(f"q{i}")[j].cast("double") for j in range(3)]) for i, c in enumerate(cols)
     ]
-    return wide.select(_stack(rows, ["column_name", "p25", "p50", "p75"]))
+    return wide.select(stack_rows(rows, ["column_name", "p25", "p50", "p75"]))

@@ -14,8 +14,8 @@ from ..functions.measures import round_ratio
 from ..functions.timestamps import instant_literal, is_bad_instant_text, is_midnight, parse_instant, utc_date
 from ..operators.cleaning import UNICODE_WHITESPACE, strip_chars
 from ..operators.lookup import flatten_categories
+from ..operators.reshape import stack_rows
 from ..schemas import COUNTER_COLUMNS, KEPT_SNAPSHOT_COLUMNS
-from .profiles import _stack
 from .videos import DISLIKE_CUTOFF_TEXT, TIMESTAMP_COLUMNS, clean_snapshots_with_zero_views
 
 
@@ -86,7 +86,7 @@ def quality_engagement_bounds(k: DataFrame) -> DataFrame:
     cols = ["likes", "comment_count", "dislikes"]
     wide = k.agg(*[F.count_if(F.col("view_count") < F.col(c)).alias(c) for c in cols])
     rows = [(c, [F.col(c), F.col(c) == 0]) for c in cols]
-    return wide.select(_stack(rows, ["column_name", "violations", "holds"]))
+    return wide.select(stack_rows(rows, ["column_name", "violations", "holds"]))
 
 
 # --- the audit -------------------------------------------------------------------
@@ -147,7 +147,7 @@ def quality_audit(raw: DataFrame, category_doc: DataFrame) -> DataFrame:
         ("comments_above_views", n("comments_above"), n("k_rows")),
     ]
     snapshot_checks = wide.select(
-        _stack([(name, [v, r]) for name, v, r in checks], ["check", "violations", "rows_checked"])
+        stack_rows([(name, [v, r]) for name, v, r in checks], ["check", "violations", "rows_checked"])
     )
     ids = flatten_categories(category_doc).groupBy("category_id").agg(F.count(F.lit(1)).alias("c"))
     lookup_check = ids.agg(
@@ -267,7 +267,7 @@ def counter_decreases(k: DataFrame) -> DataFrame:
     long = with_prev.select(
         "video_id",
         "trending_day",
-        _stack(
+        stack_rows(
             [(c, [F.col(f"prev_{c}"), F.col(f"cur_{c}")]) for c in COUNTER_COLUMNS],
             ["counter", "previous", "current"],
         ),
