@@ -65,10 +65,11 @@ def attach_lookup(
 ) -> DataFrame:
     """Left outer equi-join of `df` with a lookup table.
 
-    The lookup is broadcast only after its row count is checked against
-    `broadcast_row_limit`; a larger lookup joins by shuffle instead.
+    The lookup is broadcast only after its size is proven to be at most
+    `broadcast_row_limit` rows (by counting at most one row more than that, so a
+    large lookup is not read in full); a larger lookup joins by shuffle instead.
     """
-    if lookup.count() <= broadcast_row_limit:
+    if lookup.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit:
         lookup = F.broadcast(lookup)
     return df.join(lookup, on=on, how="left")
 
