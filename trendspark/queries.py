@@ -24,6 +24,7 @@ from .plans import profiles as P
 from .plans import quality as Q
 from .plans import reports as R
 from .plans.language_model import language_model_backfill as _backfill
+from .plans.language_model import evaluate as _evaluate_language_model
 from .plans.language_model import video_texts
 from .plans.inputs import (
     category_document,
@@ -374,6 +375,11 @@ def language_model_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return _backfill(video_texts(raw_snapshots(spark, folder)))
 
 
+def language_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the learned language labels against the majority-label baseline."""
+    return _evaluate_language_model(video_texts(raw_snapshots(spark, folder)))
+
+
 # --- pipeline stages, each as a table -----------------------------------------------
 
 
