@@ -113,3 +113,14 @@ def test_sql_over_registered_views(spark):
         "GROUP BY category_name ORDER BY total_trending_videos DESC, category_name"
     )
     assert collect(got) == collect(category_video_count(spark.table("videos")))
+
+
+def test_stored_videos_built_once_per_input_version(spark):
+    from trendspark.plans.inputs import stored_videos, videos_from
+
+    first = stored_videos(spark, sf("sf0.001"))
+    again = stored_videos(spark, sf("sf0.001"))
+    assert first.inputFiles() == again.inputFiles()
+    assert as_multiset(collect(first)) == as_multiset(collect(videos_from(spark, sf("sf0.001"))))
+    other = stored_videos(spark, sf("sf0.01"))
+    assert set(other.inputFiles()).isdisjoint(first.inputFiles())

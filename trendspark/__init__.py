@@ -10,3 +10,5 @@ Subpackages:
 `trendspark.queries` exposes every query as fn(spark, folder); `trendspark.job`
 is the command-line batch entry point.
 """
+
+__version__ = "0.1.0"

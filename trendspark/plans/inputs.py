@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.partitioning import ensure_parallelism
-from ..session import use_utc
+from .. import __version__
+from ..schemas import VIDEO_SCHEMA
+from ..session import scratch_path, use_utc
+from ..sources.files import hadoop_fs, input_signature
+from ..sources.sinks import write_table
 from ..sources.tables import read_named_categories, read_named_snapshots, table_path
 from .videos import build_videos, clean_snapshots, clean_snapshots_with_zero_views
 
@@ -44,10 +48,29 @@ def category_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def videos_from(spark: SparkSession, folder: str) -> DataFrame:
-    """The videos table built from the folder's snapshots and category document."""
+    """The videos table built from the folder's snapshots and category document (a lazy plan)."""
     return build_videos(raw_snapshots(spark, folder), category_document(spark, folder))
 
 
+def stored_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The videos table for the folder's inputs, built once and then read from storage.
+
+    The table is written under the session's checkpoint folder, named by the
+    library version and a digest of the input files (names, sizes, modification
+    times), so queries over the same inputs share one build and any change to the
+    inputs or the library builds a new table. A build interrupted before its
+    `_SUCCESS` marker is simply rebuilt.
+    """
+    use_utc(spark)
+    inputs = [table_path(folder, SNAPSHOTS), table_path(folder, CATEGORIES)]
+    # The library version is part of the name, so a table built by other code is never reused.
+    target = scratch_path(spark, f"videos-{__version__}-{input_signature(spark, inputs)}")
+    fs, done = hadoop_fs(spark, f"{target}/_SUCCESS")
+    if not fs.exists(done):
+        write_table(videos_from(spark, folder), target)
+    return spark.read.schema(VIDEO_SCHEMA).parquet(target)
+
+
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned snapshots (zero-view rows removed)."""
     return clean_snapshots(raw_snapshots(spark, folder))

@@ -2,9 +2,9 @@
 
 `folder` holds the input tables as Parquet: `trending_snapshots.parquet`,
 `category_feed.parquet` and, for the merge, `snapshot_increment.parquet`.
-Queries over videos build the videos table from the raw snapshots first; a
-production deployment would instead run `trendspark.job` once and point the
-analysis functions in `trendspark.plans.analyses` at the stored table.
+Analyses over videos read the videos table built once per input version
+(`plans.inputs.stored_videos`), as a warehouse query would read the table the
+ETL wrote; `build_videos` and the pipeline-stage queries run the ETL itself.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from .plans.inputs import (
     increment_snapshots,
     raw_snapshots,
     stored_snapshots,
+    stored_videos,
     videos_from,
 )
 from .plans.jobs import export_videos_csv as _export_csv
@@ -67,143 +68,143 @@ def flatten_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overview_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return A.overview_row_count(videos_from(spark, folder))
+    return A.overview_row_count(stored_videos(spark, folder))
 
 
 def overview_year_range(spark: SparkSession, folder: str) -> DataFrame:
-    return A.overview_year_range(videos_from(spark, folder))
+    return A.overview_year_range(stored_videos(spark, folder))
 
 
 def overview_cardinalities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.overview_cardinalities(videos_from(spark, folder))
+    return A.overview_cardinalities(stored_videos(spark, folder))
 
 
 def category_video_count(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_video_count(videos_from(spark, folder))
+    return A.category_video_count(stored_videos(spark, folder))
 
 
 def category_total_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_total_views(videos_from(spark, folder))
+    return A.category_total_views(stored_videos(spark, folder))
 
 
 def category_average_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_average_views(videos_from(spark, folder))
+    return A.category_average_views(stored_videos(spark, folder))
 
 
 def category_interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_interaction_rate(videos_from(spark, folder))
+    return A.category_interaction_rate(stored_videos(spark, folder))
 
 
 def category_disabled_share(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_disabled_share(videos_from(spark, folder))
+    return A.category_disabled_share(stored_videos(spark, folder))
 
 
 def category_days_to_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_days_to_trend(videos_from(spark, folder))
+    return A.category_days_to_trend(stored_videos(spark, folder))
 
 
 def channel_top_video_count(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_top_video_count(videos_from(spark, folder))
+    return A.channel_top_video_count(stored_videos(spark, folder))
 
 
 def channel_top_total_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_top_total_views(videos_from(spark, folder))
+    return A.channel_top_total_views(stored_videos(spark, folder))
 
 
 def channel_top_average_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_top_average_views(videos_from(spark, folder))
+    return A.channel_top_average_views(stored_videos(spark, folder))
 
 
 def channel_top_interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_top_interaction_rate(videos_from(spark, folder))
+    return A.channel_top_interaction_rate(stored_videos(spark, folder))
 
 
 def channel_top_category_diversity(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_top_category_diversity(videos_from(spark, folder))
+    return A.channel_top_category_diversity(stored_videos(spark, folder))
 
 
 def video_top_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_top_views(videos_from(spark, folder))
+    return A.video_top_views(stored_videos(spark, folder))
 
 
 def video_top_days_trending(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_top_days_trending(videos_from(spark, folder))
+    return A.video_top_days_trending(stored_videos(spark, folder))
 
 
 def video_top_interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_top_interaction_rate(videos_from(spark, folder))
+    return A.video_top_interaction_rate(stored_videos(spark, folder))
 
 
 def video_comments_disabled_share(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_comments_disabled_share(videos_from(spark, folder))
+    return A.video_comments_disabled_share(stored_videos(spark, folder))
 
 
 def video_ratings_disabled_share(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_ratings_disabled_share(videos_from(spark, folder))
+    return A.video_ratings_disabled_share(stored_videos(spark, folder))
 
 
 def language_video_count(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_video_count(videos_from(spark, folder))
+    return A.language_video_count(stored_videos(spark, folder))
 
 
 def language_average_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_average_views(videos_from(spark, folder))
+    return A.language_average_views(stored_videos(spark, folder))
 
 
 def language_interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_interaction_rate(videos_from(spark, folder))
+    return A.language_interaction_rate(stored_videos(spark, folder))
 
 
 def language_top_category(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_top_category(videos_from(spark, folder))
+    return A.language_top_category(stored_videos(spark, folder))
 
 
 def language_top_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_top_channel(videos_from(spark, folder))
+    return A.language_top_channel(stored_videos(spark, folder))
 
 
 def language_category_views(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_category_views(videos_from(spark, folder))
+    return A.language_category_views(stored_videos(spark, folder))
 
 
 def trending_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return A.trending_by_year(videos_from(spark, folder))
+    return A.trending_by_year(stored_videos(spark, folder))
 
 
 def weekday_video_count(spark: SparkSession, folder: str) -> DataFrame:
-    return A.weekday_video_count(videos_from(spark, folder))
+    return A.weekday_video_count(stored_videos(spark, folder))
 
 
 def weekday_interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.weekday_interaction_rate(videos_from(spark, folder))
+    return A.weekday_interaction_rate(stored_videos(spark, folder))
 
 
 def weekday_category_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return A.weekday_category_rates(videos_from(spark, folder))
+    return A.weekday_category_rates(stored_videos(spark, folder))
 
 
 def average_days_to_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return A.average_days_to_trend(videos_from(spark, folder))
+    return A.average_days_to_trend(stored_videos(spark, folder))
 
 
 def days_to_trend_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return A.days_to_trend_histogram(videos_from(spark, folder))
+    return A.days_to_trend_histogram(stored_videos(spark, folder))
 
 
 def category_best_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_best_weekday(videos_from(spark, folder))
+    return A.category_best_weekday(stored_videos(spark, folder))
 
 
 def interaction_rate_by_dislike_era(spark: SparkSession, folder: str) -> DataFrame:
-    return A.interaction_rate_by_dislike_era(videos_from(spark, folder))
+    return A.interaction_rate_by_dislike_era(stored_videos(spark, folder))
 
 
 def category_year_report(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_year_report(videos_from(spark, folder))
+    return A.category_year_report(stored_videos(spark, folder))
 
 
 def top_videos_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_videos_per_category(videos_from(spark, folder))
+    return A.top_videos_per_category(stored_videos(spark, folder))
 
 
 # --- dashboard datasets --------------------------------------------------------------
@@ -214,34 +215,34 @@ REPORT_CATEGORIES = ("Songs", "Shows", "Unknown Category")
 
 
 def report_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_filter(videos_from(spark, folder), REPORT_YEARS, REPORT_CATEGORIES, ())
+    return R.report_filter(stored_videos(spark, folder), REPORT_YEARS, REPORT_CATEGORIES, ())
 
 
 def report_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_overview(videos_from(spark, folder))
+    return R.report_overview(stored_videos(spark, folder))
 
 
 def report_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_categories(videos_from(spark, folder))
+    return R.report_categories(stored_videos(spark, folder))
 
 
 def report_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_channels(videos_from(spark, folder))
+    return R.report_channels(stored_videos(spark, folder))
 
 
 def report_languages(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_languages(videos_from(spark, folder))
+    return R.report_languages(stored_videos(spark, folder))
 
 
 # --- profiles ------------------------------------------------------------------------
 
 
 def profile_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_preview(videos_from(spark, folder))
+    return P.profile_preview(stored_videos(spark, folder))
 
 
 def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_describe(videos_from(spark, folder))
+    return P.profile_describe(stored_videos(spark, folder))
 
 
 def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,15 +332,15 @@ def video_trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_overview_cardinalities(spark: SparkSession, folder: str) -> DataFrame:
-    return X.approx_overview_cardinalities(videos_from(spark, folder))
+    return X.approx_overview_cardinalities(stored_videos(spark, folder))
 
 
 def approx_describe_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return P.approx_describe_quantiles(videos_from(spark, folder))
+    return P.approx_describe_quantiles(stored_videos(spark, folder))
 
 
 def approx_category_distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return X.approx_category_distinct_channels(videos_from(spark, folder))
+    return X.approx_category_distinct_channels(stored_videos(spark, folder))
 
 
 # --- jobs that write their outputs --------------------------------------------------

@@ -120,3 +120,22 @@ def read_category_json(
 ) -> DataFrame:
     """Category documents from JSON files that may span many lines, one row per document."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under the paths (name, size, modification time).
+
+    It changes whenever an input file is added, removed or rewritten, so it can
+    name tables derived from exactly these inputs.
+    """
+    import hashlib
+
+    entries = []
+    for p in paths:
+        fs, hpath = hadoop_fs(spark, p)
+        for st in fs.globStatus(hpath) or []:
+            it = fs.listFiles(st.getPath(), True)
+            while it.hasNext():
+                f = it.next()
+                entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
