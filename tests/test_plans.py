@@ -11,11 +11,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_build_videos_plan(spark):
     p = plan(queries.build_videos(spark, sf("sf0.001")))
     assert "PythonUDF" not in p and "BatchEvalPython" not in p
     assert "Join" not in p  # the category lookup is small enough to inline
-    assert "PushedFilters: [IsNotNull(view_count), Not(EqualTo(view_count,0))]" in p
+    pushed = formatted(queries.build_videos(spark, sf("sf0.001"))).split("PushedFilters: [")[1].split("]")[0]
+    for f in ("IsNotNull(video_id)", "IsNotNull(channelTitle)", "IsNotNull(tags)", "Not(EqualTo(view_count,0))"):
+        assert f in pushed
     assert "description" not in p.split("ReadSchema:")[1].split("\n")[0]
     # One shuffle on the snapshot side: no separate deduplication, and the
     # collapse reuses the partitioning when the input had to be spread out.

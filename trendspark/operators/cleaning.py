@@ -30,8 +30,18 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str], strict: bool = False) -
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null in any of `subset` (all columns by default)."""
-    return df.dropna(how="any", subset=list(subset) if subset is not None else None)
+    """Remove rows with a null in any of `subset` (all columns by default).
+
+    Written as a conjunction of IS NOT NULL tests (the same rows as `dropna`), which
+    Spark can push into a Parquet or ORC scan for every column read as stored.
+    """
+    cols = list(subset) if subset is not None else df.columns
+    if not cols:
+        return df
+    keep = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        keep = keep & F.col(c).isNotNull()
+    return df.filter(keep)
 
 
 def drop_duplicate_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
