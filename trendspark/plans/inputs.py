@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.partitioning import ensure_parallelism
 from .. import __version__
-from ..schemas import VIDEO_SCHEMA
+from ..operators.cleaning import drop_zero_rows
+from ..schemas import CLEAN_SNAPSHOT_SCHEMA, VIDEO_SCHEMA
 from ..session import scratch_path, use_utc
 from ..sources.files import hadoop_fs, input_signature
 from ..sources.sinks import write_table
 from ..sources.tables import read_named_categories, read_named_snapshots, table_path
-from .videos import build_videos, clean_snapshots, clean_snapshots_with_zero_views
+from .videos import build_videos, clean_snapshots_with_zero_views
 
 SNAPSHOTS = "trending_snapshots"
 INCREMENT = "snapshot_increment"
@@ -52,30 +53,48 @@ def videos_from(spark: SparkSession, folder: str) -> DataFrame:
     return build_videos(raw_snapshots(spark, folder), category_document(spark, folder))
 
 
-def stored_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """The videos table for the folder's inputs, built once and then read from storage.
+def _stored(spark: SparkSession, folder: str, name: str, inputs: list[str], build, schema) -> DataFrame:
+    """A derived table built once per version of its inputs and of the library, then read.
 
-    The table is written under the session's checkpoint folder, named by the
-    library version and a digest of the input files (names, sizes, modification
-    times), so queries over the same inputs share one build and any change to the
-    inputs or the library builds a new table. A build interrupted before its
-    `_SUCCESS` marker is simply rebuilt.
+    It is written under the session's checkpoint folder, named by the library
+    version and a digest of the input files (names, sizes, modification times),
+    so queries over the same inputs share one build and any change to the inputs
+    or the library builds a new table. A build interrupted before its `_SUCCESS`
+    marker is simply rebuilt.
     """
     use_utc(spark)
-    inputs = [table_path(folder, SNAPSHOTS), table_path(folder, CATEGORIES)]
-    # The library version is part of the name, so a table built by other code is never reused.
-    target = scratch_path(spark, f"videos-{__version__}-{input_signature(spark, inputs)}")
+    paths = [table_path(folder, t) for t in inputs]
+    target = scratch_path(spark, f"{name}-{__version__}-{input_signature(spark, paths)}")
     fs, done = hadoop_fs(spark, f"{target}/_SUCCESS")
     if not fs.exists(done):
-        write_table(videos_from(spark, folder), target)
-    return spark.read.schema(VIDEO_SCHEMA).parquet(target)
+        write_table(build(), target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def stored_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The videos table for the folder's inputs, built once and then read from storage."""
+    return _stored(
+        spark, folder, "videos", [SNAPSHOTS, CATEGORIES], lambda: videos_from(spark, folder), VIDEO_SCHEMA
+    )
+
+
+def stored_clean_with_zero_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned snapshots (zero-view rows kept) for the folder's inputs, built once and then read."""
+    return _stored(
+        spark,
+        folder,
+        "clean-snapshots",
+        [SNAPSHOTS],
+        lambda: clean_snapshots_with_zero_views(raw_snapshots(spark, folder)),
+        CLEAN_SNAPSHOT_SCHEMA,
+    )
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned snapshots (zero-view rows removed)."""
-    return clean_snapshots(raw_snapshots(spark, folder))
+    """Cleaned snapshots (zero-view rows removed), from the stored cleaned table."""
+    return drop_zero_rows(stored_clean_with_zero_views(spark, folder), "view_count")
 
 
 def clean_with_zero_views_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned snapshots before zero-view rows are removed."""
-    return clean_snapshots_with_zero_views(raw_snapshots(spark, folder))
+    """Cleaned snapshots before zero-view rows are removed, from the stored cleaned table."""
+    return stored_clean_with_zero_views(spark, folder)
