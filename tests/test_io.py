@@ -124,3 +124,18 @@ def test_stored_videos_built_once_per_input_version(spark):
     assert as_multiset(collect(first)) == as_multiset(collect(videos_from(spark, sf("sf0.001"))))
     other = stored_videos(spark, sf("sf0.01"))
     assert set(other.inputFiles()).isdisjoint(first.inputFiles())
+
+
+def test_command_line_merge_is_idempotent(spark, tmp_folder, capsys):
+    from trendspark.job import main
+
+    base = sf("sf0.001")
+    args = ["--categories", f"{base}/category_feed.parquet", "--store", f"{tmp_folder}/store"]
+    main(["merge", "--snapshots", f"{base}/trending_snapshots.parquet", *args])
+    main(["merge", "--snapshots", f"{base}/snapshot_increment.parquet", *args])
+    first = as_multiset(collect(spark.read.parquet(f"{tmp_folder}/store/videos")))
+    main(["merge", "--snapshots", f"{base}/snapshot_increment.parquet", *args])
+    assert as_multiset(collect(spark.read.parquet(f"{tmp_folder}/store/videos"))) == first
+    raw = read_named_snapshots(spark, base).unionByName(read_named_snapshots(spark, base, "snapshot_increment"))
+    assert first == as_multiset(collect(build_videos(raw, read_named_categories(spark, base))))
+    assert capsys.readouterr().out.count("rows in") == 3
