@@ -5,11 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import fold, read_table
+from .language_id import label_languages, learn_languages
+from .main_text import extract_main_text
 from .mixing import mix_sources
+from .neighbours import nearest
 from .passages import find_passages
+from .quality import learn_quality, score_quality
+from .repeats import drop_repeats
 from .secrets import KINDS, find_secrets, listed
 from .simhash import near_duplicates
+from .toxicity import learn_toxicity, score_toxicity
+
+
+#: Documents with at least this quality are taken for good ones.
+GOOD = 0.3
+#: Documents with at least this toxicity are taken for toxic ones.
+TOXIC = 0.7
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, by a model that learned from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    model = learn_quality(docs.where(~held_out), read_table(spark, folder, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= GOOD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, by a model that learned from the texts of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 5) == 0
+    model = learn_languages(docs.where(~held_out))
+    return label_languages(docs.drop("lang"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.label").alias("lang_pred"),
+        F.col("language.probability").alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, by a model that learned from the labels of two thirds of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    model = learn_toxicity(docs.where(~held_out), read_table(spark, folder, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words and more that also stand elsewhere."""
+    found = drop_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
