@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .common import SPACED_WORD, stored
 
 #: Slices of the sampling order per source.
-SLICES = 65_536
+SLICES = 4_096
 
 
 def word_count(text: str | Column) -> Column:
@@ -178,6 +178,8 @@ def mix_sources(
     rules = plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
         F.struct("of", "source_size", "target", "whole", "part", "stop", "extra").alias("_rule")
     )
+    # One row per source, written so that its size is known: Spark then spares the texts a shuffle.
+    rules = stored(rules, "mix-rules")
     factor = F.col(preference).cast("double") if preference else F.lit(1.0)
     at = _pareto_order(_uniform(doc_id, seed), F.col("_rule.part"), factor)
     taken = (F.col("_rule.part") > 0) & (
