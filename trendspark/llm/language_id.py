@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SIZES = (1, 2, 3)
 BUCKET_BITS = 16
 #: Most training documents for each language.
-PER_LANGUAGE = 1_500
+PER_LANGUAGE = 1_000
 #: Positions that are looked up at a time, which bounds memory for very long texts.
 PIECE = 1 << 18
 UNKNOWN = "und"
