@@ -9,7 +9,7 @@ import pytest
 from trendspark import queries
 from trendspark.functions.timestamps import utc_date
 from trendspark.plans import quality as Q
-from trendspark.plans.language_model import evaluate, video_texts
+from trendspark.plans.language_model import confidence_cut, evaluate, video_texts
 from trendspark.plans.videos import clean_snapshots
 from trendspark.sources.tables import read_named_snapshots
 
@@ -145,6 +145,16 @@ def test_language_backfill_keeps_rule_labels(spark):
         assert 0.0 <= r["confidence"] <= 1.0
 
 
+def test_backfill_cut_follows_held_out_precision(spark):
+    # Labels of high confidence are right, of middling confidence mostly, of low confidence never.
+    rows = [("Tamil", "Tamil", 0.999)] * 40 + [("Tamil", "Hindi" if i < 5 else "Tamil", 0.9) for i in range(40)]
+    rows += [("Tamil", "Hindi", 0.6)] * 40
+    scored = spark.createDataFrame(rows, "rule_language string, model_language string, confidence double")
+    assert confidence_cut(scored, precision=0.9) == 1.0
+    assert confidence_cut(scored, precision=0.99) == 3.0
+    assert confidence_cut(scored.where("confidence < 0.7")) is None
+
+
 def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
     from pyspark.sql import functions as F
 

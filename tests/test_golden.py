@@ -112,14 +112,6 @@ def test_order_violations(inputs):
 def test_no_python_in_plan(videos):
     plan = videos._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Join" not in plan  # the small lookup is inlined as a map
-
-
-def test_joined_lookup_gives_the_same_table(inputs, videos):
-    joined = build_videos(*inputs, inline_limit=0)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert sorted(collect(joined)) == sorted(collect(videos))
 
 
 def test_language_is_per_snapshot(inputs):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendspark.plans.jobs import export_videos_csv, run_build_videos
@@ -139,3 +140,20 @@ def test_command_line_merge_is_idempotent(spark, tmp_folder, capsys):
     raw = read_named_snapshots(spark, base).unionByName(read_named_snapshots(spark, base, "snapshot_increment"))
     assert first == as_multiset(collect(build_videos(raw, read_named_categories(spark, base))))
     assert capsys.readouterr().out.count("rows in") == 3
+
+
+def test_csv_folder_is_read_whole_compressed_or_not(spark, tmp_folder):
+    raw = snapshots(spark, [{"video_id": "a", "title": "one"}, {"video_id": "b", "title": "two"}])
+    raw.where("video_id = 'a'").write.options(header=True, compression="gzip").csv(f"{tmp_folder}/in")
+    raw.where("video_id = 'b'").coalesce(1).write.options(header=True).mode("append").csv(f"{tmp_folder}/in")
+    back = read_snapshots_csv(spark, f"{tmp_folder}/in")
+    assert sorted((r["video_id"], r["title"]) for r in back.collect()) == [("a", "one"), ("b", "two")]
+
+
+def test_missing_snapshots_leave_the_target_alone(spark, tmp_folder):
+    target = f"{tmp_folder}/videos"
+    spark.range(3).write.parquet(target)
+    doc = f"{sf('sf0.001')}/category_feed.parquet"
+    with pytest.raises(FileNotFoundError):
+        run_build_videos(spark, f"{tmp_folder}/mistyped", doc, target, snapshots_format="csv")
+    assert spark.read.parquet(target).count() == 3

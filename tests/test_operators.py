@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from trendspark.operators.cleaning import UNICODE_WHITESPACE, cast_columns, trim_text
 from trendspark.operators.collapse import collapse_snapshots
-from trendspark.operators.lookup import attach_lookup, category_lookup, flatten_categories, small_lookup
-from trendspark.operators.partitioning import ensure_parallelism
+from trendspark.operators.lookup import category_lookup, flatten_categories
 from trendspark.operators.ranking import best_per_group, first_n_per_group, order_spec, top_k
+from trendspark.schemas import CATEGORY_DOCUMENT_SCHEMA
 
 from .helpers import category_doc, collect
 
@@ -38,18 +38,16 @@ def test_category_ids_and_duplicates(spark):
     doc = category_doc(spark, [("10", "A"), ("x1", "B"), ("10", "C"), ("11", None), ("11", "D"), ("99999999999", "E")])
     assert collect(flatten_categories(doc)) == [(10, "A"), (None, "B"), (10, "C"), (11, None), (11, "D"), (None, "E")]
     assert sorted(collect(category_lookup(doc))) == [(10, "A"), (11, "D")]
-    assert small_lookup(doc) == {10: "A", 11: "D"}
-    assert small_lookup(doc, limit=3) is None
 
 
-def test_attach_lookup_left_join(spark):
-    facts = spark.createDataFrame([(10,), (12,)], "category_id int")
-    lookup = spark.createDataFrame([(10, "A")], "category_id int, category_name string")
-    assert sorted(collect(attach_lookup(facts, lookup, "category_id")), key=str) == [(10, "A"), (12, None)]
-    assert sorted(collect(attach_lookup(facts, lookup, "category_id", broadcast_row_limit=0)), key=str) == [
-        (10, "A"),
-        (12, None),
-    ]
+def test_names_do_not_depend_on_the_order_of_documents(spark):
+    def doc(etag, name):
+        return ("kind", etag, [("k", "e", "10", (name, True, "c"))])
+
+    docs = [doc("b", "Second"), doc("a", None), doc("aa", "First")]
+    for rows in (docs, docs[::-1]):
+        frame = spark.createDataFrame(rows, CATEGORY_DOCUMENT_SCHEMA)
+        assert collect(category_lookup(frame)) == [(10, "First")]
 
 
 def test_ranking_helpers(spark):
@@ -64,16 +62,6 @@ def test_ranking_helpers(spark):
     assert [r["name"] for r in top_k(df, 2, ["v"], ["name"]).collect()] == ["a", "b"]
 
 
-def test_ensure_parallelism(spark):
-    one = spark.range(100).coalesce(1)
-    spread = ensure_parallelism(one, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
-    many = spark.range(100).repartition(6)
-    assert ensure_parallelism(many, min_partitions=4) is many
-    keyed = ensure_parallelism(one.withColumn("k", F.col("id") % 3), "k", min_partitions=4)
-    assert keyed.rdd.getNumPartitions() == 4
-
-
 def test_shuffle_partitions_follow_input_size(spark):
     from trendspark import session
 

@@ -19,7 +19,7 @@ def formatted(df) -> str:
 def test_build_videos_plan(spark):
     p = plan(queries.build_videos(spark, sf("sf0.001")))
     assert "PythonUDF" not in p and "BatchEvalPython" not in p
-    assert "Join" not in p  # the category lookup is small enough to inline
+    assert "SortMergeJoin" not in p  # the category lookup is small, so it is broadcast
     pushed = formatted(queries.build_videos(spark, sf("sf0.001"))).split("PushedFilters: [")[1].split("]")[0]
     for f in ("IsNotNull(video_id)", "IsNotNull(channelTitle)", "IsNotNull(tags)", "Not(EqualTo(view_count,0))"):
         assert f in pushed

@@ -47,13 +47,15 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, base, tmp_folder):
     assert store.versions() == [1, 2, 3]
 
 
-def test_replayed_version_gives_same_state(spark, base, tmp_folder):
+def test_stream_adds_to_what_a_store_already_holds(spark, base, tmp_folder):
     raw, inc, doc = base
-    store = VideoStore(spark, tmp_folder)
-    store.merge_snapshots(raw, doc, version=1)
-    first = as_multiset(collect(store.merge_snapshots(inc, doc, version=2)))
-    replay = as_multiset(collect(store.merge_snapshots(inc, doc, version=2)))
-    assert first == replay
+    store, source = VideoStore(spark, f"{tmp_folder}/store"), f"{tmp_folder}/source"
+    store.merge_snapshots(raw, doc)
+    inc.coalesce(1).write.parquet(source)
+    rebuilt = as_multiset(collect(build_videos(raw.unionByName(inc), doc)))
+    for checkpoint in ("first", "restarted"):
+        start_build_videos(spark, source, doc, store.root, f"{tmp_folder}/{checkpoint}").awaitTermination()
+        assert as_multiset(collect(store.videos())) == rebuilt
 
 
 def stage(spark, raw, folder, pieces=3):

@@ -1,19 +1,12 @@
-"""The category document: flattening, and the size-checked lookup join."""
+"""The category document: flattening, and the lookup made from it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup with at most this many rows is broadcast to every task; above it the
-# join falls back to a shuffled join so executor memory never has to hold it.
-BROADCAST_ROW_LIMIT = 1_000_000
-# A lookup with at most this many entries is inlined into the plan as a literal
-# map: no join and no broadcast stage at all.
-INLINE_ROW_LIMIT = 10_000
-
 # Integer text: optional surrounding spaces, an optional sign, then digits.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -37,73 +30,22 @@ def flatten_categories(doc: DataFrame) -> DataFrame:
 
 
 def category_lookup(doc: DataFrame) -> DataFrame:
-    """Join-ready lookup: one row per non-null id, its first non-null name in document order.
+    """Join-ready lookup: one row per non-null id, with its first non-null name.
 
-    Collapsing repeated ids keeps the left join from multiplying videos.
+    Names come in document order, documents by ascending etag, so the choice does
+    not depend on the order of rows. Collapsing repeated ids keeps a left join from
+    multiplying the other side.
     """
-    items = doc.select(F.posexplode("items").alias("pos", "item")).select(
+    items = doc.select("etag", F.posexplode("items").alias("pos", "item")).select(
         integer_from_text(F.col("item.id")).alias("category_id"),
         F.col("item.snippet.title").alias("category_name"),
-        "pos",
+        F.struct(F.col("item.snippet.title").isNull(), "etag", "pos", "item.snippet.title").alias("turn"),
     )
     return (
         items.filter(F.col("category_id").isNotNull())
         .groupBy("category_id")
-        .agg(
-            F.min_by(
-                "category_name", F.struct(F.col("category_name").isNull(), F.col("pos"))
-            ).alias("category_name")
-        )
-    )
-
-
-def attach_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Left outer equi-join of `df` with a lookup table.
-
-    The lookup is broadcast only after its size is proven to be at most
-    `broadcast_row_limit` rows (by counting at most one row more than that, so a
-    large lookup is not read in full); a larger lookup joins by shuffle instead.
-    """
-    if lookup.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit:
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on=on, how="left")
-
-
-def small_lookup(doc: DataFrame, limit: int = INLINE_ROW_LIMIT) -> dict[int, str | None] | None:
-    """The id-to-name lookup as a dict when the document has at most `limit` items, else None.
-
-    The size is proven by fetching at most limit + 1 items; for each id the first
-    non-null name in document order wins (as in `category_lookup`).
-    """
-    items = doc.select(F.posexplode("items").alias("pos", "item")).select(
-        integer_from_text(F.col("item.id")).alias("category_id"),
-        F.col("item.snippet.title").alias("category_name"),
-        "pos",
+        .agg(F.min_by("category_name", "turn").alias("category_name"))
     )
-    rows = items.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    best: dict[int, tuple] = {}
-    for r in rows:
-        if r["category_id"] is None:
-            continue
-        key = (r["category_name"] is None, r["pos"], r["category_name"] or "")
-        if r["category_id"] not in best or key < best[r["category_id"]][0]:
-            best[r["category_id"]] = (key, r["category_name"])
-    return {k: v for k, (_, v) in best.items()}
-
-
-def map_lookup(key: "F.Column", mapping: dict) -> "F.Column":
-    """The mapped value of `key` from a literal map (null when absent)."""
-    if not mapping:
-        return F.lit(None).cast("string")
-    pairs = [x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v).cast("string"))]
-    return F.create_map(*pairs)[key]
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.partitioning import ensure_parallelism
-from .. import __version__
 from ..operators.cleaning import drop_zero_rows
 from ..schemas import CLEAN_SNAPSHOT_SCHEMA, VIDEO_SCHEMA
 from ..session import scratch_path, use_utc
@@ -25,9 +23,9 @@ CATEGORIES = "category_feed"
 
 
 def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw snapshot rows as delivered (spread over all cores when stored in too few splits)."""
+    """Raw snapshot rows as delivered, in stored order."""
     use_utc(spark)
-    return ensure_parallelism(read_named_snapshots(spark, folder, SNAPSHOTS), "video_id")
+    return read_named_snapshots(spark, folder, SNAPSHOTS)
 
 
 def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +37,7 @@ def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def increment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The later delivery of snapshot rows."""
     use_utc(spark)
-    return ensure_parallelism(read_named_snapshots(spark, folder, INCREMENT), "video_id")
+    return read_named_snapshots(spark, folder, INCREMENT)
 
 
 def category_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,17 +52,17 @@ def videos_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, folder: str, name: str, inputs: list[str], build, schema) -> DataFrame:
-    """A derived table built once per version of its inputs and of the library, then read.
+    """A derived table built once per application and version of its inputs, then read.
 
-    It is written under the session's checkpoint folder, named by the library
-    version and a digest of the input files (names, sizes, modification times),
-    so queries over the same inputs share one build and any change to the inputs
-    or the library builds a new table. A build interrupted before its `_SUCCESS`
+    It is written under the session's checkpoint folder, named by the application
+    and a digest of the input files (names, sizes, modification times), so queries
+    over the same inputs share one build, any change to the inputs builds a new
+    table, and no application reads what other code or another run wrote. A build interrupted before its `_SUCCESS`
     marker is simply rebuilt.
     """
     use_utc(spark)
     paths = [table_path(folder, t) for t in inputs]
-    target = scratch_path(spark, f"{name}-{__version__}-{input_signature(spark, paths)}")
+    target = scratch_path(spark, f"{name}-{spark.sparkContext.applicationId}-{input_signature(spark, paths)}")
     fs, done = hadoop_fs(spark, f"{target}/_SUCCESS")
     if not fs.exists(done):
         write_table(build(), target)

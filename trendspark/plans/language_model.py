@@ -42,10 +42,13 @@ SCRIPTS = (
     "Oriya",
 )
 
-NUM_FEATURES = 1 << 18
+# Every task holds this many counts for each language while training.
+NUM_FEATURES = 1 << 14
 HOLDOUT_BUCKETS = 5
-# Below this winning-class probability a video the rule cannot label stays Unknown.
-MIN_CONFIDENCE = 0.5
+# A video the rule cannot label gets the model's label only at a confidence at which
+# this share of held-out labels is right, shown on at least so many videos.
+MIN_PRECISION = 0.9
+MIN_EVIDENCE = 30
 
 
 def video_texts(raw: DataFrame) -> DataFrame:
@@ -128,17 +131,20 @@ def _decode(model: PipelineModel, scored: DataFrame) -> DataFrame:
     return out.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
+def _scored_holdout(featured: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """A model trained on four fifths of the rule-labelled videos, and its labels for the other fifth."""
+    labelled = featured.filter(F.col("rule_language") != UNKNOWN_LANGUAGE)
+    model = train(labelled.filter(~_holdout(labelled)))
+    return model, _decode(model, model.transform(labelled.filter(_holdout(labelled))))
+
+
 def evaluate(texts: DataFrame) -> DataFrame:
     """Held-out accuracy: train on four fifths of the rule-labelled videos, test on the rest.
 
     Returns one row with the test size, the model's accuracy and the accuracy of
     always answering the most common training label (the baseline to beat).
     """
-    labelled = with_features(texts).filter(F.col("rule_language") != UNKNOWN_LANGUAGE)
-    train_set = labelled.filter(~_holdout(labelled))
-    test_set = labelled.filter(_holdout(labelled))
-    model = train(train_set)
-    scored = _decode(model, model.transform(test_set))
+    model, scored = _scored_holdout(with_features(texts))
     majority = model.stages[0].labels[0]
     return scored.agg(
         F.count(F.lit(1)).alias("test_videos"),
@@ -147,19 +153,36 @@ def evaluate(texts: DataFrame) -> DataFrame:
     )
 
 
-def language_model_backfill(texts: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def _nines(confidence: Column) -> Column:
+    """Confidence on a scale that still tells 0.999 from 0.9999, in steps of a tenth."""
+    return F.round(-F.log10(1 - confidence + F.lit(1e-15)), 1)
+
+
+def confidence_cut(scored: DataFrame, precision: float = MIN_PRECISION, evidence: int = MIN_EVIDENCE) -> float | None:
+    """The lowest step of confidence from which up held-out labels reach the precision; None if no step does."""
+    right = (F.col("model_language") == F.col("rule_language")).cast("long")
+    steps = scored.groupBy(_nines(F.col("confidence")).alias("step")).agg(F.count("*").alias("n"), F.sum(right).alias("right"))
+    cut, n, hits = None, 0, 0
+    for row in sorted(steps.collect(), key=lambda r: -r["step"]):
+        n, hits = n + row["n"], hits + row["right"]
+        if n >= evidence and hits >= precision * n:
+            cut = row["step"]
+    return cut
+
+
+def language_model_backfill(texts: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
     """Every video with the rule's label, the model's label and confidence, and the final label.
 
-    The final `language` keeps the rule's label where it has one; for videos the
-    rule leaves Unknown it takes the model's label when the model's confidence
-    reaches `min_confidence`, and stays Unknown otherwise.
+    The final `language` keeps the rule's label where it has one. A video the rule
+    leaves Unknown takes the model's label if labels of that confidence were right
+    for `min_precision` of the held-out videos, and stays Unknown otherwise.
     """
     featured = with_features(texts)
-    model = train(featured.filter(F.col("rule_language") != UNKNOWN_LANGUAGE))
+    model, holdout = _scored_holdout(featured)
+    cut = confidence_cut(holdout, min_precision)
     scored = _decode(model, model.transform(featured))
-    backfill = (F.col("rule_language") == UNKNOWN_LANGUAGE) & (
-        F.col("confidence") >= F.lit(min_confidence)
-    )
+    sure = F.lit(False) if cut is None else _nines(F.col("confidence")) >= cut
+    backfill = (F.col("rule_language") == UNKNOWN_LANGUAGE) & sure
     return scored.select(
         "video_id",
         "video_title",

@@ -7,7 +7,7 @@ with the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,27 @@ def profile_preview(v: DataFrame, n: int = 5) -> DataFrame:
     return top_k(v, n, asc=["video_id"])
 
 
+def first_stored_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first n rows of a Parquet table as stored, its files taken by name.
+
+    Only as many files are read as it takes to find the rows.
+    """
+    files = sorted(spark.read.parquet(path).inputFiles())
+    taken = n
+    while True:
+        rows = spark.read.parquet(*files[:taken]) if files else spark.read.parquet(path)
+        rows = rows.orderBy("_metadata.file_name", "_metadata.row_index").limit(n)
+        if taken >= len(files) or rows.count() == n:
+            return rows
+        taken *= 2
+
+
+def first_category_items(doc: DataFrame, n: int = 5) -> DataFrame:
+    """The first n items of the category documents, taken by etag, with nested fields as columns."""
+    items = doc.select(F.col("etag").alias("_document"), F.posexplode("items").alias("_position", "item"))
+    return items.orderBy("_document", "_position").limit(n).select("item.kind", "item.etag", "item.id", "item.snippet.*")
+
+
 def profile_schema(raw: DataFrame) -> DataFrame:
     """Position, name, Spark type name and non-null count of every column, in one pass."""
     fields = raw.schema.fields
@@ -64,10 +85,10 @@ def profile_shape(raw: DataFrame, lookup: DataFrame, videos: DataFrame) -> DataF
 
 
 def profile_null_counts(raw: DataFrame) -> DataFrame:
-    """Nulls per raw column (invalid timestamp text counts as null), with the row count."""
+    """Nulls per column of a table, with its row count; invalid text in a raw snapshot timestamp counts as null."""
     from ..functions.timestamps import parse_instant
 
-    parsed = raw.withColumns({c: parse_instant(c) for c in TIMESTAMP_COLUMNS})
+    parsed = raw.withColumns({c: parse_instant(c) for c in TIMESTAMP_COLUMNS if c in raw.columns})
     cols = raw.columns
     wide = parsed.agg(
         F.count(F.lit(1)).alias("_total"),

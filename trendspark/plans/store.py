@@ -63,45 +63,29 @@ class VideoStore:
                     out.append(int(name[len(VERSION_PREFIX):]))
         return sorted(out)
 
-    def state(self, before: int | None = None) -> DataFrame | None:
-        """The newest completed state (older than `before` when given), or None."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.state_path(versions[-1]))
+    def state(self) -> DataFrame | None:
+        """The newest completed state, or None."""
+        versions = self.versions()
+        return self.spark.read.parquet(self.state_path(versions[-1])) if versions else None
 
     def videos(self) -> DataFrame:
         """The published videos table."""
         return self.spark.read.parquet(self.videos_path)
 
-    def merge_state(self, delta: DataFrame, category_doc: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge a per-video state into the store as `version` and republish the videos table.
+    def merge_state(self, delta: DataFrame, category_doc: DataFrame) -> DataFrame:
+        """Merge a per-video state into the newest one and republish the videos table.
 
-        With an explicit version (a streaming batch id), the merge starts from the
-        newest state older than it, so re-running the same version gives the same result.
+        Merging the same rows again changes nothing, so a delivery or a streaming
+        batch that is replayed after a failure is simply merged once more.
         """
-        if version is None:
-            existing = self.versions()
-            version = (existing[-1] + 1) if existing else 1
-        base = self.state(before=version)
+        base = self.state()
+        version = (self.versions() or [0])[-1] + 1
         merged = merge_video_states(base, delta) if base is not None else delta
         write_table(merged, self.state_path(version))
         state = self.spark.read.parquet(self.state_path(version))
         write_table(videos_from_state(state, category_doc), self.videos_path)
         return self.videos()
 
-    def merge_snapshots(self, raw: DataFrame, category_doc: DataFrame, version: int | None = None) -> DataFrame:
+    def merge_snapshots(self, raw: DataFrame, category_doc: DataFrame) -> DataFrame:
         """Merge raw snapshot rows (any delivery) into the store."""
-        return self.merge_state(video_state(collapsible_rows(raw)), category_doc, version)
-
-
-def build_video_store(spark: SparkSession, root: str, raw: DataFrame, category_doc: DataFrame) -> DataFrame:
-    """Create (or extend) a store from raw snapshots and return its videos table."""
-    return VideoStore(spark, root).merge_snapshots(raw, category_doc)
-
-
-def merge_snapshot_increment(
-    spark: SparkSession, root: str, increment: DataFrame, category_doc: DataFrame
-) -> DataFrame:
-    """Upsert a later delivery of snapshots into the store; returns the updated videos table."""
-    return VideoStore(spark, root).merge_snapshots(increment, category_doc)
+        return self.merge_state(video_state(collapsible_rows(raw)), category_doc)

@@ -29,12 +29,8 @@ from ..operators.cleaning import (
 )
 from ..operators.collapse import first_by, last_by
 from ..operators.lookup import (
-    INLINE_ROW_LIMIT,
-    attach_lookup,
     category_lookup,
     fill_defaults,
-    map_lookup,
-    small_lookup,
 )
 from ..schemas import (
     CLEAN_SNAPSHOT_COLUMNS,
@@ -154,28 +150,16 @@ def collapse_to_videos(clean: DataFrame) -> DataFrame:
     return finish_state(video_state(clean))
 
 
-def name_categories(
-    videos: DataFrame, category_doc: DataFrame, inline_limit: int = INLINE_ROW_LIMIT
-) -> DataFrame:
-    """Attach category names (Unknown Category when unmatched) and project the video columns.
-
-    A lookup proven small is inlined as a literal map (no join); a larger one is
-    joined, broadcast only below a checked row count (see `attach_lookup`).
-    """
-    mapping = small_lookup(category_doc, inline_limit)
-    if mapping is not None:
-        named = videos.withColumn("category_name", map_lookup(F.col("category_id"), mapping))
-    else:
-        named = attach_lookup(videos, category_lookup(category_doc), on="category_id")
+def name_categories(videos: DataFrame, category_doc: DataFrame) -> DataFrame:
+    """Attach category names (Unknown Category when unmatched) and project the video columns."""
+    named = videos.join(category_lookup(category_doc), on="category_id", how="left")
     named = fill_defaults(named, {"category_name": UNKNOWN_CATEGORY})
     return named.select(*VIDEO_COLUMNS)
 
 
-def videos_from_state(
-    state: DataFrame, category_doc: DataFrame, inline_limit: int = INLINE_ROW_LIMIT
-) -> DataFrame:
+def videos_from_state(state: DataFrame, category_doc: DataFrame) -> DataFrame:
     """The videos table from a per-video state."""
-    return name_categories(finish_state(state), category_doc, inline_limit)
+    return name_categories(finish_state(state), category_doc)
 
 
 def collapsible_rows(raw: DataFrame) -> DataFrame:
@@ -188,12 +172,9 @@ def collapsible_rows(raw: DataFrame) -> DataFrame:
     return drop_zero_rows(finish_cleaning(complete_rows(raw)), "view_count")
 
 
-def build_videos(
-    raw: DataFrame, category_doc: DataFrame, inline_limit: int = INLINE_ROW_LIMIT
-) -> DataFrame:
+def build_videos(raw: DataFrame, category_doc: DataFrame) -> DataFrame:
     """The videos table: one row per video, from raw snapshots and the category document.
 
     Equals collapsing `clean_snapshots(raw)`, with a single shuffle (see `collapsible_rows`).
-    `inline_limit` bounds the lookup size that is inlined instead of joined.
     """
-    return videos_from_state(video_state(collapsible_rows(raw)), category_doc, inline_limit)
+    return videos_from_state(video_state(collapsible_rows(raw)), category_doc)

@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from .functions import measures as M
 from .functions import timestamps as TS
 from .operators import cleaning as S
-from .operators.lookup import attach_lookup, category_lookup
+from .operators.lookup import category_lookup
 from .operators.lookup import flatten_categories as _flatten
 from .plans import analyses as A
 from .plans import approx as X
 from .plans import profiles as P
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import trends as T
 from .plans.language_model import language_model_backfill as _backfill
 from .plans.language_model import evaluate as _evaluate_language_model
 from .plans.language_model import video_texts
 from .plans.inputs import (
+    SNAPSHOTS,
     category_document,
     clean_from,
     clean_with_zero_views_from,
@@ -44,7 +46,7 @@ from .plans.videos import clean_snapshots as _clean
 from .schemas import IGNORED_SNAPSHOT_COLUMNS, SNAPSHOT_RENAMES, VIDEO_SCHEMA
 from .session import scratch_path
 from .sources.sinks import write_table
-from .sources.tables import conform
+from .sources.tables import conform, table_path
 
 # --- the ETL and its stages --------------------------------------------------------
 
@@ -261,6 +263,36 @@ def profile_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.profile_null_counts(raw_snapshots(spark, folder))
 
 
+def profile_category_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the category lookup, before it is joined."""
+    return P.profile_null_counts(_flatten(category_document(spark, folder)))
+
+
+def profile_preview_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five raw snapshots as delivered."""
+    return P.first_stored_rows(spark, table_path(folder, SNAPSHOTS))
+
+
+def profile_preview_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five items of the category document, nested fields as columns."""
+    return P.first_category_items(category_document(spark, folder))
+
+
+def channel_id_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel measures per channel id instead of display name."""
+    return T.channel_id_report(stored_videos(spark, folder), raw_snapshots(spark, folder))
+
+
+def category_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Category measures for every month of the data, without gaps."""
+    return T.category_month_trend(stored_videos(spark, folder))
+
+
+def video_growth_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth in views between the trending days of each video."""
+    return T.video_growth_rates(clean_from(spark, folder))
+
+
 def profile_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return P.profile_duplicate_count(raw_snapshots(spark, folder))
 
@@ -458,7 +490,7 @@ def join_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: its category id and the name the lookup gives it (null when unmatched)."""
     state = V.video_state(V.collapsible_rows(raw_snapshots(spark, folder)))
     videos = V.finish_state(state).select("video_id", "category_id")
-    return attach_lookup(videos, category_lookup(category_document(spark, folder)), on="category_id")
+    return videos.join(category_lookup(category_document(spark, folder)), on="category_id", how="left")
 
 
 def fill_unknown_category(spark: SparkSession, folder: str) -> DataFrame:

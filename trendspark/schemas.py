@@ -66,13 +66,6 @@ CATEGORY_DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-CATEGORY_SCHEMA = T.StructType(
-    [
-        T.StructField("category_id", T.IntegerType()),
-        T.StructField("category_name", T.StringType()),
-    ]
-)
-
 # Cleaned snapshots: one row per distinct surviving raw snapshot.
 CLEAN_SNAPSHOT_SCHEMA = T.StructType(
     [

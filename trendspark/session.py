@@ -15,16 +15,28 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _fresh_folder(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        return tempfile.mkdtemp(prefix="trendspark-checkpoint-")
+    fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
+    return f"{fs.getHomeDirectory().toString()}/.trendspark/{sc.applicationId}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
-    When the setting is absent (a local session, as in tests) a fresh folder is
-    created and recorded in the setting, so later calls in the session reuse it.
+    When the setting is absent, a fresh folder is chosen and recorded in the setting,
+    so later calls in the session reuse it: a temporary one in a local session, and one
+    on the default file system on a cluster. A cluster whose default file system is
+    each machine's own disk has no place that all can read, which is an error.
     The folder is also made the context's checkpoint directory, for `checkpoint()`.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="trendspark-checkpoint-")
+        configured = _fresh_folder(spark)
         spark.conf.set(CHECKPOINT_KEY, configured)
     sc = spark.sparkContext
     if not sc.getCheckpointDir():

@@ -46,8 +46,11 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def list_data_files(spark: SparkSession, path: str, suffix: str = ".csv") -> list[str]:
-    """Data files under a path (a file, a folder or a glob), skipping hidden and marker files."""
+def list_data_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under a path (a file, a folder or a glob), whatever their names, but for hidden and marker files.
+
+    Raises FileNotFoundError when there are none.
+    """
     fs, hpath = hadoop_fs(spark, path)
     statuses = fs.globStatus(hpath) or []
     out: list[str] = []
@@ -57,18 +60,25 @@ def list_data_files(spark: SparkSession, path: str, suffix: str = ".csv") -> lis
             while it.hasNext():
                 f = it.next().getPath()
                 name = f.getName()
-                if not name.startswith((".", "_")) and name.endswith(suffix):
+                if not name.startswith((".", "_")):
                     out.append(f.toString())
         else:
             out.append(st.getPath().toString())
+    if not out:
+        raise FileNotFoundError(f"no data files under {path}")
     return sorted(out)
 
 
 def read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    """The column names in the first line of a CSV file (only that line is read)."""
+    """The column names in the first line of a CSV file, compressed or not (only that line is read)."""
     fs, hpath = hadoop_fs(spark, file)
     jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    stream = fs.open(hpath)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     try:
         line = reader.readLine() or ""
     finally:
@@ -102,8 +112,6 @@ def read_csv_by_header(
         parts.append(
             df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         )
-    if not parts:
-        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

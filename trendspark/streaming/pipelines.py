@@ -65,13 +65,13 @@ def start_build_videos(
 ) -> StreamingQuery:
     """Keep the store's videos table up to date as snapshot files arrive.
 
-    Each micro-batch is collapsed to a per-video state and merged into the store
-    as state version batch_id + 1 (see `VideoStore.merge_state`).
+    Each micro-batch is collapsed to a per-video state and merged into whatever the
+    store holds by then; a replayed batch changes nothing (see `VideoStore.merge_state`).
     """
     store = VideoStore(spark, store_root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge_snapshots(batch, category_doc, version=batch_id + 1)
+        store.merge_snapshots(batch, category_doc)
 
     return _start(snapshot_stream(spark, source, max_files_per_trigger), merge_batch, checkpoint, trigger)
 
