@@ -43,6 +43,11 @@ def test_misspelt_words_share_subwords():
     assert model.score(b"you nincompoops of this town") > model.score(b"this lovely old town")
 
 
+def test_too_few_examples_give_the_share_of_toxic_ones():
+    model = toxicity.train([b"some text", b"another one", b"a third"], [1, 0, 0], prior=0.1)
+    assert abs(model.score(b"some text") - 0.1) < 1e-6
+
+
 def test_models_give_every_text_a_defined_result(spark):
     rows = [(1, None), (2, ""), (3, "word " * 50_000), (3, "word " * 50_000), (4, "1234 !?")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("bias", F.lit(1))

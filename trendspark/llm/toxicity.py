@@ -108,7 +108,11 @@ def train(
     rate: float = 1.0,
     seed: int = 1,
 ) -> ToxicityModel:
-    """Fit on labelled texts. `prior`: the share of toxic documents to expect, if the sample has another."""
+    """Fit on labelled texts. `prior`: the share of toxic documents to expect, if the sample has another.
+
+    If the sample has one label only, or no n-gram that tells the labels apart,
+    every text gets the share of toxic ones as its score.
+    """
     share = (sum(toxic) + 0.5) / (len(toxic) + 1)
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share))))
@@ -117,6 +121,9 @@ def train(
     parts = [subwords(texts[i]) for i in order]
     truth = np.array(toxic, dtype=float)[order]
     known = _telling(parts, truth)
+    if not len(known):
+        expected = prior if prior and 0 < prior < 1 else share
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(expected / (1 - expected))))
     place = np.full(1 << BUCKET_BITS, -1)
     place[known] = np.arange(len(known))
     work = []
