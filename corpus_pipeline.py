@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.llm.common import read_table, stored
+from trendspark.llm.common import read_table, stored, unused
 from trendspark.llm.mixing import mix_sources
-from trendspark.llm.passages import find_passages
+from trendspark.llm.passages import drop_documents_with_passages
 from trendspark.llm.quality import learn_quality, score_quality
 from trendspark.llm.queries import GOOD
 from trendspark.llm.secrets import mask_secrets
@@ -24,8 +24,8 @@ from trendspark.llm.simhash import drop_near_duplicates
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts; it learns from all labelled ones among them."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_quality(docs.withColumn("_text", F.col("text")), model, text="_text")
-    return scored.where(F.col("quality") >= GOOD).select(docs.columns)
+    score = unused(docs, "quality")
+    return score_quality(docs, model, into=score).where(F.col(score) >= GOOD).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without any passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit, docs["doc_id"] == F.col("_hit_id"), "left_anti")
+    return drop_documents_with_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +46,10 @@ def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's weight asks for, numbered by `copy`."""
-    mixed = mix_sources(docs).where("mix.copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "mix.copies")).alias("copy"))
+    plan, copy = unused(docs, "mix"), unused(docs, "copy")
+    copies = F.col(plan)["copies"]
+    mixed = mix_sources(docs, into=plan).where(copies > 0)
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(copy))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import random
 from urllib.parse import quote
 
 import numpy as np
+import pytest
 
 from trendspark.llm import mixing, neighbours, passages, queries, repeats, secrets, simhash
 from trendspark.llm.main_text import main_text
@@ -33,7 +34,8 @@ def some_texts(n=60, words=80, seed=3):
     return [*out, out[0], None, "", "one", "same " * 60, "  \t\n"]
 
 
-def test_repeats_match_a_count_of_all_windows(spark):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 5, 0])
+def test_repeats_match_a_count_of_all_windows(spark, crowded):
     texts = some_texts()
     split = [(t or "").encode().split() for t in texts]
     counts = {}
@@ -41,7 +43,7 @@ def test_repeats_match_a_count_of_all_windows(spark):
         for i in range(len(words) - 11):
             key = tuple(words[i : i + 12])
             counts[key] = counts.get(key, 0) + 1
-    found = {r["doc_id"]: r for r in repeats.drop_repeats(documents(spark, texts), window=12).collect()}
+    found = {r["doc_id"]: r for r in repeats.drop_repeats(documents(spark, texts), window=12, crowded=crowded).collect()}
     for i, words in enumerate(split):
         gone = {j + k for j in range(len(words) - 11) if counts[tuple(words[j : j + 12])] > 1 for k in range(12)}
         kept = b" ".join(w for j, w in enumerate(words) if j not in gone)
@@ -73,6 +75,36 @@ def test_items_in_several_blocks_give_the_same_result(spark, monkeypatch):
     assert sorted(map(tuple, passages.find_passages(docs, items).collect())) == once
 
 
+def test_rows_without_an_id_lose_their_repeats(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = spark.createDataFrame([(None, text), (None, text), (None, "other"), (1, f"a {text} b")], "doc_id long, text string")
+    found = sorted((r["n_words"], r["n_removed"]) for r in repeats.drop_repeats(rows).collect())
+    assert found == [(1, 0), (40, 40), (40, 40), (42, 40)]
+
+
+def test_documents_with_passages_go_row_by_row(spark, monkeypatch):
+    texts = some_texts()
+    items = documents(spark, [texts[1][:150], texts[2], "one", None]).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, texts)
+    clean = sorted(r["doc_id"] for r in passages.find_passages(docs, items).where("n_hit = 0").collect())
+    assert 0 < len(clean) < len(texts)
+    same_id = docs.selectExpr("cast(null as long) as doc_id", "text", "doc_id as n")
+    for size in (passages.BLOCK_BYTES, 300):
+        monkeypatch.setattr(passages, "BLOCK_BYTES", size)
+        kept = passages.drop_documents_with_passages(same_id, items)
+        assert kept.columns == same_id.columns and sorted(r["n"] for r in kept.collect()) == clean
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    rows = [(3, a, 0), (2, a, 1), (2, a, 2), (2, b, 3), (None, a, 4), (None, "no id", 5), (None, "no id", 6), (7, None, 7), (8, "", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()))
+    assert found == sorted([(2, a), (2, b), (0, "no id"), (7, "")])
+
+
 def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PART", 3)
     texts = some_texts()

@@ -87,8 +87,9 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 1,
+    into: str = "mix",
 ) -> DataFrame:
-    """All columns of the documents, plus `mix`: size, source_size, target, copies.
+    """All columns of the documents, plus `mix` (or the name given): size, source_size, target, copies.
 
     `copies` is how many times the mix holds the document. Only whole documents
     are taken, so a source misses its target by less than one short document
@@ -193,5 +194,5 @@ def mix_sources(
         copies.cast("long").alias("copies"),
     )
     return docs.join(rules, F.col(source).eqNullSafe(F.col("_rule.of"))).select(
-        *[docs[c] for c in docs.columns if c != "mix"], mix.alias("mix")
+        *[docs[c] for c in docs.columns if c != into], mix.alias(into)
     )

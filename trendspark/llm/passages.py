@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
+
 WINDOW = 10
 #: Most bytes of item text in a block.
 BLOCK_BYTES = 32 << 20
@@ -109,6 +111,22 @@ def _matcher(index):
     return found
 
 
+def _matchers(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, window: int) -> Iterator:
+    """A function of `_matcher` for each block of the items; at least one."""
+    spark = docs.sparkSession
+    texts = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    for block in range(blocks):
+        rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toLocalIterator()
+        held: dict[tuple[int, str | None], list[bytes]] = {}
+        for n, row in enumerate(rows):
+            held[n, row["item"]] = words_of(bytes(row["text"] or b""))
+        vocabulary = spark.sparkContext.broadcast({w for words in held.values() for w in words})
+        counts = _document_counts(docs, text, vocabulary) if held else {}
+        yield _matcher(spark.sparkContext.broadcast(prefix_index(held, counts, window)))
+
+
 def find_passages(
     docs: DataFrame,
     items: DataFrame,
@@ -123,35 +141,44 @@ def find_passages(
     n_hit counts the words that lie inside any occurrence of a window. An item
     with fewer words than a window is one window as a whole. Null and empty
     texts have no words and match nothing, on both sides; without items every
-    document is clean. With more than one block of items, rows that repeat a
-    document id are reported as one.
+    document is clean. Rows that repeat an id are reported one by one.
     """
-    spark = docs.sparkSession
-    texts = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    passes = []
-    for block in range(blocks):
-        rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toLocalIterator()
-        held: dict[tuple[int, str | None], list[bytes]] = {}
-        for n, row in enumerate(rows):
-            held[n, row["item"]] = words_of(bytes(row["text"] or b""))
-        vocabulary = spark.sparkContext.broadcast({w for words in held.values() for w in words})
-        index = spark.sparkContext.broadcast(
-            prefix_index(held, _document_counts(docs, text, vocabulary) if held else {}, window)
-        )
-
-        passes.append(docs.select(F.col(doc_id).alias("doc_id"), _matcher(index)(F.col(text).cast("binary")).alias("found")))
-    result = passes[0].select("doc_id", "found.*")
-    if blocks > 1:
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).cast("binary").alias("text"))
+    passes = [
+        rows.select("doc_id", "version", found("text").alias("found")).select("doc_id", "version", "found.*")
+        for found in _matchers(docs, text, items, item_id, item_text, window)
+    ]
+    result = passes[0]
+    if len(passes) > 1:
         for more in passes[1:]:
-            result = result.unionByName(more.select("doc_id", "found.*"))
-        result = result.groupBy("doc_id").agg(
+            result = result.unionByName(more)
+        copies = (F.count("*") / len(passes)).cast("int")
+        result = result.groupBy("doc_id", "version").agg(
             F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"),
+            F.flatten(F.collect_set("spans")).alias("spans"),
+            F.flatten(F.collect_set("items")).alias("items"),
+            F.sequence(F.lit(1), copies).alias("copies"),
         )
+        result = result.withColumn("copy", F.explode("copies"))
     hit = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))))
     return result.select(
         "doc_id", "n_words", hit.cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items")
     )
+
+
+def drop_documents_with_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    window: int = WINDOW,
+) -> DataFrame:
+    """The documents that hold no window of any item, judged row by row; those without words stay."""
+    clean = docs
+    for n, found in enumerate(_matchers(docs, text, items, item_id, item_text, window)):
+        if n:
+            # One block of items at a time is in memory.
+            clean = stored(clean, "clean-documents")
+        clean = clean.where(F.size(found(F.col(text).cast("binary"))["spans"]) == 0)
+    return clean

@@ -200,8 +200,8 @@ def learn_quality(
     return train(np.stack(found["measures"].to_numpy()), found["good"].to_numpy(dtype=float))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """The documents with a column `quality`: from 0 to 1, higher for a text that is likelier good.
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "quality") -> DataFrame:
+    """The documents with a column of their quality: from 0 to 1, higher for a text that is likelier good.
 
     Null texts are scored like empty ones. A model without any example gives 0.5 to all.
     """
@@ -213,4 +213,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
             return pd.Series(dtype=float)
         return pd.Series(shared.value.score(np.array([measures(t) for t in texts])))
 
-    return docs.withColumn("quality", scored(F.col(text).cast("binary")))
+    return docs.withColumn(into, scored(F.col(text).cast("binary")))

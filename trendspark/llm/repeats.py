@@ -12,6 +12,9 @@ too. The corpus is never compared pair by pair, nor are all its runs counted:
    Aho-Corasick automaton over words, and streams its pieces through it. That
    locates every occurrence of every passage.
 4. What was located is marked in the documents, and their other words are kept.
+
+A phrase that very many documents share may be the anchor of more pieces than one
+task can hold. The windows of such pieces are counted by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ WINDOW = 35
 PHRASE = 8
 #: Most words that go into one automaton, unless a single anchor has more.
 AUTOMATON_WORDS = 500_000
+#: An anchor that occurs more often has its windows counted one by one, not in one automaton.
+CROWDED = 20_000
 #: Hashes of words that a task remembers.
 REMEMBERED = 1_000_000
 
@@ -143,17 +148,33 @@ def _locate(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFra
         yield settle(waiting)
 
 
-def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """Like `_locate`, for pieces (anchor, piece, times) in any order and number: their repeated windows."""
+
+    @F.pandas_udf("array<long>")
+    def windows(texts: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        coded = [np.array([hashes[w] for w in t.split()], dtype=np.uint64) for t in texts]
+        return pd.Series([rolled(c, window).astype(np.int64) for c in coded])
+
+    places = pieces.select("anchor", F.xxhash64("piece").alias("piece"), "times", F.posexplode(windows("piece")).alias("first", "run"))
+    repeated = places.groupBy("run").agg(F.sum("times").alias("all")).where(F.col("all") > 1).select("run")
+    return places.join(repeated, "run").select("anchor", "piece", "first", (F.col("first") + window - 1).alias("last"))
+
+
+def drop_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, crowded: int = CROWDED
+) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, and `kept`, its remaining words joined by spaces.
 
     Words are separated by white space and compared as they are. Every word that
     lies in a repeated window goes, wherever it stands; what repeats is judged on
     the texts as given. Null and empty texts have no words. Copies of a row count
-    as places of their own.
+    as places of their own, and so do rows without an id.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
-    rows = rows.withColumn("version", F.xxhash64("text"))
-    key = ["id", "version"]
+    rows = rows.withColumn("owner", F.xxhash64("id")).withColumn("version", F.xxhash64("text"))
+    key = ["owner", "version"]
 
     @F.pandas_udf("array<struct<anchor:long,first:int,last:int,times:int>>")
     def runs(texts: pd.Series) -> pd.Series:
@@ -163,9 +184,10 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         )
 
     places = stored(rows.select(*key, F.explode(runs("text")).alias("run")).select(*key, "run.*"), "anchors")
-    common = places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1).select("anchor")
+    common = places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1)
+    common = common.select("anchor", (F.col("all") > crowded).alias("crowded"))
     open_runs = places.join(common, "anchor").groupBy(key).agg(
-        F.collect_set(F.struct("anchor", "first", "last")).alias("runs")
+        F.collect_set(F.struct("anchor", "first", "last", "crowded")).alias("runs")
     )
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept:binary>")
@@ -196,15 +218,24 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
         return pd.Series(out)
 
     pieces = open_documents.select(*key, F.explode(cut("text", "runs")).alias("cut")).select(*key, "cut.*")
-    located = (
-        pieces.groupBy("anchor", "piece")
-        .agg(F.count("*").alias("times"))
+
+    def distinct_pieces(of_crowded: bool) -> DataFrame:
+        wanted = open_documents.select("text", F.filter("runs", lambda r: r["crowded"] == of_crowded).alias("runs"))
+        cuts = wanted.where(F.size("runs") > 0).select(F.explode(cut("text", "runs")).alias("cut"))
+        return cuts.groupBy("cut.anchor", "cut.piece").agg(F.count("*").alias("times"))
+
+    by_automaton = (
+        distinct_pieces(False)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(lambda batches: _locate(batches, window), "anchor long, piece binary, first int, last int")
-        .select("anchor", F.xxhash64("piece").alias("piece"), F.struct("first", "last").alias("span"))
+        .withColumn("piece", F.xxhash64("piece"))
+    )
+    by_count = _count_windows(stored(distinct_pieces(True), "crowded-pieces"), window)
+    located = (
+        by_automaton.unionByName(by_count)
         .groupBy("anchor", "piece")
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
     gone = (
         pieces.select(*key, "anchor", F.col("first").alias("start"), F.xxhash64("piece").alias("piece"))

@@ -146,28 +146,49 @@ def near_duplicates(
 
     Null and empty texts have fingerprint zero and link like any other. Rows that
     repeat an id are reported as often as they occur, in the groups of their texts.
+    A group without any id has a null component_id.
     """
+    return _grouped(docs, doc_id, text, shingle, radius).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """Per document: doc_id, version (a hash of its text), fingerprint, and `first`, the doc_id and version
+    of its group's first document: the least id, nulls last."""
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    ids = docs.select(F.col(doc_id).alias("doc_id"), hashed(F.col(text).cast("binary")).alias("fingerprint"))
+    ids = docs.select(
+        F.col(doc_id).alias("doc_id"),
+        F.xxhash64(text).alias("version"),
+        hashed(F.col(text).cast("binary")).alias("fingerprint"),
+    )
     ids = stored(ids, "fingerprints")
-    distinct = stored(ids.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version"))
+    distinct = stored(ids.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
     groups = connected_components(near_links(distinct, radius))
     grouped = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
-    return ids.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    named = grouped.drop("first").join(least, "component").select("fingerprint", "first")
+    return ids.join(named, "fingerprint")
 
 
 def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
-    """The documents with one of each group of near duplicates: the one with the least id."""
-    kept = near_duplicates(docs, doc_id, text, shingle, radius).where("doc_id = component_id")
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs[doc_id] == F.col("_kept_id"), "left_semi")
+    """The documents with one of each group of near duplicates: the one with the least id.
+
+    Of rows that repeat both id and text one stays. A group without any id keeps one document, too.
+    """
+    grouped = _grouped(docs, doc_id, text, shingle, radius)
+    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version")))
+    firsts = stored(
+        firsts.groupBy(F.xxhash64("doc_id").alias("_kept_id"), F.col("version").alias("_kept_version")).count(), "kept-ids"
+    )
+    same = (F.xxhash64(docs[doc_id]) == F.col("_kept_id")) & (F.xxhash64(docs[text]) == F.col("_kept_version"))
+    kept = docs.join(firsts, same, "left_semi")
+    # Most tables repeat no row, and are spared the shuffle of their texts.
+    return kept if firsts.where("count > 1").isEmpty() else kept.dropDuplicates([doc_id, text])
