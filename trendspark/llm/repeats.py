@@ -105,7 +105,8 @@ def repeated_words(pieces: list[list[bytes]], times: list[int], window: int = WI
     counts = np.bincount(which, np.repeat(times, sizes))
     repeats = np.split(counts[which] > 1, np.cumsum(sizes)[:-1])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    keys = [tuple(c.tolist()) for c in coded]
+    # A piece that holds a repeated passage holds its windows, so the others need no search.
+    keys = [tuple(c.tolist()) if marked.any() else () for c, marked in zip(coded, repeats, strict=True)]
     for key, marked in zip(keys, repeats, strict=True):
         for first, last in stretches(marked):
             passage = key[first : last + window]
