@@ -8,8 +8,7 @@ rows, collapse to one row per video, derive day counts, name the category.
 Plan shape (see `build_videos`): one Parquet scan with pruned columns and the
 zero-view filter pushed into it, a codegen'd projection, one hash-partitioned
 shuffle on `video_id` preceded by a map-side partial aggregate, and category
-names attached after the collapse: from a literal map when the lookup is proven
-small, else by a size-checked broadcast join, else by a shuffle join.
+names joined after the collapse.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ ETL wrote; `build_videos` and the pipeline-stage queries run the ETL itself.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from .operators.lookup import category_lookup
 from .operators.lookup import flatten_categories as _flatten
 from .plans import analyses as A
 from .plans import approx as X
+from .plans import history as H
 from .plans import profiles as P
 from .plans import quality as Q
 from .plans import reports as R
@@ -536,3 +538,33 @@ def extract_year(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_name(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: full English weekday name of the publication instant in UTC."""
     return videos_from(spark, folder).select("video_id", TS.weekday_name("published_at").alias("weekday"))
+
+
+# --- history ---------------------------------------------------------------------------
+
+
+def video_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of each video's title, channel name, category and flags."""
+    return H.video_attribute_history(clean_from(spark, folder))
+
+
+def tag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach and interaction of every tag that trending videos carry."""
+    rows = S.drop_zero_rows(V.complete_rows(raw_snapshots(spark, folder)), "view_count")
+    return H.tag_report(stored_videos(spark, folder), rows)
+
+
+def channel_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels that return to the trending list, by the month of their first appearance."""
+    return H.channel_cohort_retention(stored_videos(spark, folder))
+
+
+def reconcile_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """What a new delivery adds to, restates in or lacks of the snapshots held; rows per status are logged."""
+    target = scratch_path(spark, f"reconciled-{uuid.uuid4().hex}")
+    compared = H.reconcile_delivery(clean_from(spark, folder), _clean(increment_snapshots(spark, folder)))
+    compared.write.parquet(target)
+    compared = spark.read.schema(compared.schema).parquet(target)
+    for row in compared.groupBy("status").count().orderBy("status").collect():
+        logging.getLogger(__name__).info("%s: %d video days", row["status"], row["count"])
+    return compared
