@@ -106,7 +106,7 @@ def test_stream_quarantine_matches_batch(spark, base, tmp_folder):
     raw, _, _ = base
     doubled = raw.unionByName(raw)  # every row arrives twice, far apart
     run_twice(spark, doubled, tmp_folder,
-              lambda src, cp: [start_quarantine(spark, src, f"{tmp_folder}/v", cp)])
+              lambda src, cp: start_quarantine(spark, src, f"{tmp_folder}/v", cp))
     q, k = quarantine_split(doubled)
     got_q = quarantined_rows(spark, f"{tmp_folder}/v")
     assert as_multiset(collect(got_q)) == as_multiset(collect(q))

@@ -8,8 +8,8 @@ into a single buffer. Here the work stays distributed:
 2. the counted pairs are range-partitioned by (column, value) and checkpointed,
    so every later step sees the same partitions;
 3. per-partition row totals (one small row per partition and column) give each
-   partition its starting rank;
-4. a running sum inside each partition turns counts into global rank ranges;
+   partition its starting rank, and so tell which partitions hold a wanted rank;
+4. a running sum inside those turns counts into global rank ranges;
 5. only the rows holding the wanted ranks are kept and interpolated.
 
 Quartiles follow linear interpolation between the order statistics at
@@ -54,19 +54,12 @@ def exact_quantiles(
         .checkpoint(eager=True)
     )
 
-    # Starting rank of every (partition, column): small, one row per pair.
+    # Rows of every (partition, column): small, one row per pair.
     totals = ranged.groupBy("pid", "c").agg(F.sum("k").alias("t")).collect()
     by_column: dict[str, list[tuple[int, int]]] = {}
     for r in totals:
         by_column.setdefault(r["c"], []).append((r["pid"], r["t"]))
-    offsets, sizes = [], {}
-    for c, items in by_column.items():
-        start = 0
-        for pid, t in sorted(items):
-            offsets.append((pid, c, start))
-            start += t
-        sizes[c] = start
-    offset_df = spark.createDataFrame(offsets or [(0, "", 0)], "pid int, c string, start long")
+    sizes = {c: sum(t for _, t in items) for c, items in by_column.items()}
 
     # Wanted ranks per column: floor and ceil of q * (n - 1).
     wanted = []
@@ -78,6 +71,17 @@ def exact_quantiles(
         wanted or [("", 0, 0, 0, 0.0)], "c string, qi int, lo long, hi long, frac double"
     )
 
+    # Starting ranks of the partitions that hold a wanted rank; the others are not looked at again.
+    offsets = []
+    for c, items in by_column.items():
+        ranks_of_column = {r for w in wanted if w[0] == c for r in w[2:4]}
+        start = 0
+        for pid, t in sorted(items):
+            if any(start <= r < start + t for r in ranks_of_column):
+                offsets.append((pid, c, start))
+            start += t
+    offset_df = spark.createDataFrame(offsets or [(0, "", 0)], "pid int, c string, start long")
+
     w = Window.partitionBy("pid", "c").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranks = (
         ranged.join(F.broadcast(offset_df), ["pid", "c"])
@@ -85,22 +89,18 @@ def exact_quantiles(
         .withColumn("begin", F.col("end") - F.col("k"))
     )
 
-    def value_at(rank: str) -> DataFrame:
-        """The value holding the given wanted rank, per (column, quantile)."""
-        targets = F.broadcast(wanted_df.select("c", "qi", F.col(rank).alias("r")))
-        hit = ranks.join(targets, ["c"])
-        return hit.filter((F.col("begin") <= F.col("r")) & (F.col("r") < F.col("end"))).select(
-            "c", "qi", F.col("x").alias(f"{rank}_x")
-        )
-
-    points = (
-        wanted_df.select("c", "qi", "frac")
-        .join(value_at("lo"), ["c", "qi"])
-        .join(value_at("hi"), ["c", "qi"])
-        .select("c", "qi", (F.col("lo_x") + (F.col("hi_x") - F.col("lo_x")) * F.col("frac")).alias("v"))
-    )
-    per_column = points.groupBy("c").agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"q{i}") for i in range(len(quantiles))]
-    )
+    def holds(rank: str) -> Column:
+        return (F.col("begin") <= F.col(rank)) & (F.col(rank) < F.col("end"))
+
+    def value_at(rank: str, i: int) -> Column:
+        """The column's value at the given wanted rank of quantile i."""
+        return F.max(F.when((F.col("qi") == i) & holds(rank), F.col("x")))
+
+    def quantile(i: int) -> Column:
+        lo, hi = value_at("lo", i), value_at("hi", i)
+        return (lo + (hi - lo) * F.max(F.when(F.col("qi") == i, F.col("frac")))).alias(f"q{i}")
+
+    hits = ranks.join(F.broadcast(wanted_df), "c").filter(holds("lo") | holds("hi"))
+    per_column = hits.groupBy("c").agg(*[quantile(i) for i in range(len(quantiles))])
     names_df = spark.createDataFrame([(n, sizes.get(n, 0)) for n in names], "column_name string, n long")
     return names_df.join(per_column, names_df["column_name"] == per_column["c"], "left").drop("c")

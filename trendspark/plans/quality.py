@@ -7,6 +7,8 @@ rows are dropped) and are single aggregates: counting violations instead of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from ..operators.cleaning import UNICODE_WHITESPACE, strip_chars
 from ..operators.lookup import flatten_categories
 from ..operators.reshape import stack_rows
 from ..schemas import COUNTER_COLUMNS, KEPT_SNAPSHOT_COLUMNS
-from .videos import DISLIKE_CUTOFF_TEXT, TIMESTAMP_COLUMNS, clean_snapshots_with_zero_views
+from ..session import scratch_path
+from ..sources.sinks import write_table
+from .videos import DISLIKE_CUTOFF_TEXT, TIMESTAMP_COLUMNS, complete_rows, finish_cleaning
 
 
 def quality_zero_view_rows(k0: DataFrame) -> DataFrame:
@@ -164,26 +168,27 @@ def quality_audit(raw: DataFrame, category_doc: DataFrame) -> DataFrame:
 REASONS = ("bad_timestamp", "missing_value", "duplicate", "zero_views")
 
 
-def _surplus_copies(valid: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into one representative per identical group and every surplus copy.
+def count_copies(valid: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies` in each input partition (`part`).
 
-    Copies are counted in two steps so no identical group lands whole in one task:
-    first per (row, input partition), which spreads a heavily repeated row over as
-    many tasks as it has input partitions, then per row over those partial groups,
-    at most one per input partition.
+    Copies are counted where they are read, so a heavily repeated row is spread
+    over as many tasks as it has input partitions.
     """
-    salted = valid.withColumn("_part", F.spark_partition_id())
-    local = salted.groupBy(*cols, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    surplus_local = local.filter(F.col("_n") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
-    )
-    merged = local.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    surplus_merged = merged.filter(F.col("_m") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_m"))).alias("_copy")
+    return valid.groupBy(*KEPT_SNAPSHOT_COLUMNS, F.spark_partition_id().alias("part")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
-    surplus = surplus_local.unionByName(surplus_merged).select(*cols)
-    keepers = merged.select(*cols)
-    return keepers, surplus
+
+
+def split_copies(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows, and every surplus copy, from the counts of `count_copies`."""
+
+    def beyond_first(counts: DataFrame, n: str) -> DataFrame:
+        more = counts.filter(F.col(n) > 1)
+        return more.select(*KEPT_SNAPSHOT_COLUMNS, F.explode(F.sequence(F.lit(2), F.col(n)))).drop("col")
+
+    distinct = counted.groupBy(*KEPT_SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("places"))
+    surplus = beyond_first(counted, "copies").unionByName(beyond_first(distinct, "places"))
+    return distinct.drop("places"), surplus
 
 
 def quarantine_reason() -> Column:
@@ -200,18 +205,19 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Every raw row lands in exactly one of the two. Reasons, in order of precedence:
     bad_timestamp, missing_value, duplicate (each surplus copy), zero_views.
+    The copies of each row are counted once, into the shared checkpoint folder,
+    and both outputs are derived from the counts.
     """
     tagged = raw.select(*KEPT_SNAPSHOT_COLUMNS).withColumn("reason", quarantine_reason())
     early = tagged.filter(F.col("reason").isNotNull())
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
+    path = scratch_path(raw.sparkSession, f"row-copies-{uuid.uuid4().hex}")
+    write_table(count_copies(tagged.filter(F.col("reason").isNull())), path)
+    distinct, surplus = split_copies(raw.sparkSession.read.parquet(path))
 
-    keepers, surplus = _surplus_copies(valid, KEPT_SNAPSHOT_COLUMNS)
     duplicates = surplus.withColumn("reason", F.lit("duplicate"))
-    zero = keepers.filter(F.col("view_count") == 0).withColumn("reason", F.lit("zero_views"))
-    quarantined = early.unionByName(duplicates).unionByName(zero)
-
-    accepted = clean_snapshots_with_zero_views(raw).filter(F.col("view_count") != 0)
-    return quarantined, accepted
+    zero = distinct.filter(F.col("view_count") == 0).withColumn("reason", F.lit("zero_views"))
+    accepted = finish_cleaning(complete_rows(distinct.filter(F.col("view_count") != 0)))
+    return early.unionByName(duplicates).unionByName(zero), accepted
 
 
 def quarantine_bad_snapshots(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ The published videos table alone cannot be merged exactly: it does not keep the
 view count of the row that supplied a title, nor the tie-breaking fields of a
 video's first snapshot. The store therefore keeps, next to the videos table, the
 per-video collapse state (`videos.video_state`): min/max structs and maxima.
-Merging a delivery is re-aggregating the old state with the delivery's state
-under the same min/max, so
+States of several deliveries merge under the same min/max, so
 
 - re-sent rows count once and restated counters raise maxima;
 - late rows are never dropped, whatever their trending day;
@@ -14,14 +13,16 @@ under the same min/max, so
 
 Layout under the store's root folder:
 
-    state/version=000000001/   per-video state after each merge (immutable)
-    videos/                    the published table, rewritten from the newest state
+    state/version=000000001/   per-video state of each merged delivery (immutable)
+    whole/version=000000016/   per-video state of all deliveries up to a version (immutable)
+    videos/                    the published table, rewritten after each merge
 
-Each merge writes a new state version next to the old ones instead of
-overwriting the folder it reads from, so a failure mid-write never damages the
-last good state; the newest version with a `_SUCCESS` marker is current. The
-videos table is then rewritten from that state; if a failure interrupts that
-write, running the merge again (a no-op for the state) republishes it.
+A merge writes the state of its own delivery only, next to the others; reading
+merges them. Every `DELIVERIES_TO_MERGE` deliveries the merged state is written
+too, so that no read has to merge many. Nothing is written over what it is read
+from, and only folders with a `_SUCCESS` marker count, so a failure mid-write
+never damages the store. If a failure interrupts writing the videos table,
+running the merge again (which changes no video) publishes it anew.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from ..sources.sinks import write_table
 from .videos import collapsible_rows, merge_video_states, video_state, videos_from_state
 
 VERSION_PREFIX = "version="
+#: So many deliveries are merged on every read before their merged state is written.
+DELIVERIES_TO_MERGE = 16
 
 
 class VideoStore:
@@ -46,12 +49,12 @@ class VideoStore:
     def videos_path(self) -> str:
         return f"{self.root}/videos"
 
-    def state_path(self, version: int) -> str:
-        return f"{self.root}/state/{VERSION_PREFIX}{version:09d}"
+    def state_path(self, version: int, table: str = "state") -> str:
+        return f"{self.root}/{table}/{VERSION_PREFIX}{version:09d}"
 
-    def versions(self) -> list[int]:
-        """Completed state versions, ascending."""
-        fs, base = hadoop_fs(self.spark, f"{self.root}/state")
+    def versions(self, table: str = "state") -> list[int]:
+        """Completed versions of a state table, ascending."""
+        fs, base = hadoop_fs(self.spark, f"{self.root}/{table}")
         if not fs.exists(base):
             return []
         out = []
@@ -63,27 +66,33 @@ class VideoStore:
                     out.append(int(name[len(VERSION_PREFIX):]))
         return sorted(out)
 
+    def _unmerged(self) -> tuple[int, list[int]]:
+        """The last version whose merged state is written (0: none), and the versions after it."""
+        whole = (self.versions("whole") or [0])[-1]
+        return whole, [v for v in self.versions() if v > whole]
+
     def state(self) -> DataFrame | None:
-        """The newest completed state, or None."""
-        versions = self.versions()
-        return self.spark.read.parquet(self.state_path(versions[-1])) if versions else None
+        """The per-video state of all deliveries, or None before the first."""
+        whole, later = self._unmerged()
+        paths = [self.state_path(whole, "whole")] * (whole > 0) + [self.state_path(v) for v in later]
+        states = [self.spark.read.parquet(p) for p in paths]
+        return merge_video_states(*states) if len(states) > 1 else states[0] if states else None
 
     def videos(self) -> DataFrame:
         """The published videos table."""
         return self.spark.read.parquet(self.videos_path)
 
     def merge_state(self, delta: DataFrame, category_doc: DataFrame) -> DataFrame:
-        """Merge a per-video state into the newest one and republish the videos table.
+        """Add a delivery's per-video state and republish the videos table.
 
         Merging the same rows again changes nothing, so a delivery or a streaming
         batch that is replayed after a failure is simply merged once more.
         """
-        base = self.state()
         version = (self.versions() or [0])[-1] + 1
-        merged = merge_video_states(base, delta) if base is not None else delta
-        write_table(merged, self.state_path(version))
-        state = self.spark.read.parquet(self.state_path(version))
-        write_table(videos_from_state(state, category_doc), self.videos_path)
+        write_table(delta, self.state_path(version))
+        if len(self._unmerged()[1]) >= DELIVERIES_TO_MERGE:
+            write_table(self.state(), self.state_path(version, "whole"))
+        write_table(videos_from_state(self.state(), category_doc), self.videos_path)
         return self.videos()
 
     def merge_snapshots(self, raw: DataFrame, category_doc: DataFrame) -> DataFrame:

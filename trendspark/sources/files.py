@@ -59,8 +59,8 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
             it = fs.listFiles(st.getPath(), True)
             while it.hasNext():
                 f = it.next().getPath()
-                name = f.getName()
-                if not name.startswith((".", "_")):
+                within = f.toString()[len(st.getPath().toString()) :].split("/")
+                if not any(name.startswith((".", "_")) for name in within):
                     out.append(f.toString())
         else:
             out.append(st.getPath().toString())
@@ -126,8 +126,11 @@ def read_snapshots_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_category_json(
     spark: SparkSession, path: str, schema: T.StructType = CATEGORY_DOCUMENT_SCHEMA
 ) -> DataFrame:
-    """Category documents from JSON files that may span many lines, one row per document."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    """Category documents from JSON files that may span many lines, one row per document.
+
+    Raises FileNotFoundError when there are none.
+    """
+    return spark.read.schema(schema).option("multiLine", "true").json(list_data_files(spark, path))
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> str:

@@ -16,11 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timestamps import utc_date
-from ..plans.quality import quarantine_reason
+from ..plans.quality import count_copies, quarantine_reason, split_copies
 from ..plans.store import VideoStore
 from ..plans.videos import complete_rows, finish_cleaning
 from ..schemas import KEPT_SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -136,25 +135,6 @@ def daily_trending(spark: SparkSession, root: str) -> DataFrame:
 # --- quarantine --------------------------------------------------------------------------
 
 
-_SEEN_STATE = "seen boolean"
-
-
-def _quarantine_groups(key, batches, state):
-    """Reasons for one group of identical valid rows arriving in a micro-batch.
-
-    The first copy ever seen is accepted (or set aside as zero_views); every
-    later copy, in this batch or any later one, is a duplicate.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    reasons = pd.Series(["duplicate"] * len(rows), dtype=object)
-    if not state.exists:
-        reasons.iloc[0] = "zero_views" if rows["view_count"].iloc[0] == 0 else None
-        state.update((True,))
-    yield rows.assign(reason=reasons)
-
-
 def start_quarantine(
     spark: SparkSession,
     source: str,
@@ -162,50 +142,53 @@ def start_quarantine(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     trigger: str | None = None,
-) -> StreamingQuery:
-    """Validate arriving rows: quarantine rejects with a reason, pass accepted cleaned rows on.
-
-    Rows with a bad timestamp or a missing value are rejected as they arrive.
-    The rest are grouped by their 13 kept columns in a stateful operator whose
-    per-group state records that the row has been seen, so a copy is a
-    duplicate however far apart the copies arrive. State lives in the streaming
-    checkpoint and is partitioned by row, so each batch only touches the rows it
-    brings; a group's size is bounded by the micro-batch size.
+) -> list[StreamingQuery]:
+    """Validate arriving rows: set rejects aside with a reason, pass accepted cleaned rows on.
+
+    Two streams. One passes on the first copy ever seen of each valid row, which
+    Spark's streaming deduplication remembers however far apart the copies
+    arrive. It removes the copies within each input partition first, so that a
+    heavily repeated row doesn't reach one task whole. The other keeps no state:
+    it sets rows with a bad timestamp or a missing value aside and counts the
+    copies of all others, from which `quarantined_rows` tells the surplus ones.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     rows = snapshot_stream(spark, source, max_files_per_trigger).select(*KEPT_SNAPSHOT_COLUMNS)
     tagged = rows.withColumn("reason", quarantine_reason())
-    early = tagged.filter(F.col("reason").isNotNull())
-    out_schema = T.StructType(
-        [SNAPSHOT_SCHEMA[c] for c in KEPT_SNAPSHOT_COLUMNS] + [T.StructField("reason", T.StringType())]
-    )
-    checked = (
-        tagged.filter(F.col("reason").isNull())
-        .drop("reason")
-        .groupBy(*KEPT_SNAPSHOT_COLUMNS)
-        .applyInPandasWithState(
-            _quarantine_groups, out_schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    stream = early.unionByName(checked)
+    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
+    once_a_part = valid.withColumn("part", F.spark_partition_id()).dropDuplicates([*KEPT_SNAPSHOT_COLUMNS, "part"])
+    first_copies = once_a_part.drop("part").dropDuplicates(KEPT_SNAPSHOT_COLUMNS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_table(batch.filter(F.col("reason").isNotNull()), _batch_path(root, "quarantine", batch_id))
-            accepted = batch.filter(F.col("reason").isNull()).drop("reason")
-            accepted = finish_cleaning(complete_rows(accepted))
+            write_table(batch.filter(F.col("view_count") == 0), _batch_path(root, "zero_views", batch_id))
+            accepted = finish_cleaning(complete_rows(batch.filter(F.col("view_count") != 0)))
             write_table(accepted, _batch_path(root, "accepted", batch_id))
         finally:
             batch.unpersist()
 
-    return _start(stream, write_batch, checkpoint, trigger)
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.filter(F.col("reason").isNotNull()), _batch_path(root, "rejected", batch_id))
+        copies = count_copies(batch.filter(F.col("reason").isNull()))
+        write_table(copies, _batch_path(root, "copies", batch_id))
+
+    cp = checkpoint.rstrip("/")
+    return [
+        _start(first_copies, pass_on, f"{cp}/accepted", trigger),
+        _start(tagged, set_aside, f"{cp}/rejected", trigger),
+    ]
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row the stream quarantined so far, with its reason."""
-    return spark.read.parquet(f"{root.rstrip('/')}/quarantine").drop(BATCH_COLUMN)
+    rejected, zero, copies = (
+        spark.read.parquet(f"{root.rstrip('/')}/{table}") for table in ("rejected", "zero_views", "copies")
+    )
+    return (
+        rejected.drop(BATCH_COLUMN)
+        .unionByName(split_copies(copies)[1].withColumn("reason", F.lit("duplicate")))
+        .unionByName(zero.drop(BATCH_COLUMN).withColumn("reason", F.lit("zero_views")))
+    )
 
 
 def accepted_rows(spark: SparkSession, root: str) -> DataFrame:
