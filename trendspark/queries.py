@@ -21,6 +21,8 @@ from .operators.lookup import category_lookup
 from .operators.lookup import flatten_categories as _flatten
 from .plans import analyses as A
 from .plans import approx as X
+from .plans import dashboard as D
+from .plans import forecast as FC
 from .plans import history as H
 from .plans import profiles as P
 from .plans import quality as Q
@@ -246,7 +248,7 @@ def profile_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_describe(stored_videos(spark, folder))
+    return P.profile_describe(stored_videos(spark, folder), materialize=False)
 
 
 def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,6 +407,19 @@ def merge_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     return store.merge_snapshots(increment_snapshots(spark, folder), doc)
 
 
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the later delivery into a video store, rebuilds all dashboard datasets, returns their control totals."""
+    root = _run_folder(spark, "dashboard")
+    store, doc = VideoStore(spark, f"{root}/store"), category_document(spark, folder)
+    store.merge_snapshots(raw_snapshots(spark, folder), doc)
+    return D.refresh_dashboard(store, increment_snapshots(spark, folder), doc, f"{root}/datasets")
+
+
+def forecast_peak_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast peak views of the newest videos, learned from how far earlier ones climbed."""
+    return FC.forecast_peak_views(clean_from(spark, folder), stored_videos(spark, folder))
+
+
 def language_model_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Videos with keyword-rule and learned language labels (Unknown ones backfilled)."""
     return _backfill(video_texts(raw_snapshots(spark, folder)))
