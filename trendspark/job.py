@@ -9,6 +9,9 @@ Examples:
     python -m trendspark.job merge --store /data/video_store \\
         --snapshots /data/increment.parquet --categories /data/category_feed.parquet
 
+    python -m trendspark.job refresh --store /data/video_store --target /data/dashboard \\
+        --snapshots /data/increment.parquet --categories /data/category_feed.parquet
+
     python -m trendspark.job quarantine --snapshots /data/raw.parquet \\
         --quarantine /data/quarantine --accepted /data/clean_snapshots
 """
@@ -19,6 +22,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from .plans.dashboard import refresh_dashboard
 from .plans.jobs import (
     export_videos_csv,
     read_categories,
@@ -50,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     inputs(m)
     m.add_argument("--store", required=True)
 
+    r = sub.add_parser("refresh", help="merge a snapshot delivery into a video store and rebuild the dashboard datasets")
+    inputs(r)
+    r.add_argument("--store", required=True)
+    r.add_argument("--target", required=True)
+
     q = sub.add_parser("quarantine", help="split raw snapshots into quarantined and accepted rows")
     inputs(q, categories=False)
     q.add_argument("--quarantine", required=True)
@@ -82,6 +91,11 @@ def main(argv: list[str] | None = None) -> None:
         doc = read_categories(spark, args.categories, args.categories_format)
         out = VideoStore(spark, args.store).merge_snapshots(raw, doc)
         print(f"videos: {out.count()} rows in {args.store}")
+    elif args.command == "refresh":
+        raw = read_snapshots(spark, args.snapshots, args.snapshots_format)
+        doc = read_categories(spark, args.categories, args.categories_format)
+        for row in refresh_dashboard(VideoStore(spark, args.store), raw, doc, args.target).collect():
+            print(f"{row['dataset']}: {row['rows']} rows for {row['videos']} videos")
     elif args.command == "quarantine":
         raw = read_snapshots(spark, args.snapshots, args.snapshots_format)
         for row in run_quarantine(raw, args.quarantine, args.accepted).collect():
