@@ -152,6 +152,15 @@ def test_secrets_are_found_through_nested_encodings():
         assert "hunter2" not in secrets.mask(text) and secrets.mask(text).endswith(" after")
 
 
+def test_every_copy_of_a_packed_secret_is_found():
+    packed = base64.b64encode(gzip.compress(SECRET.encode(), mtime=0)).decode()
+    other = base64.b64encode(gzip.compress(SECRET.encode(), 1, mtime=5)).decode()
+    text = f"one {packed} two {packed} three {other} end"
+    starts = [text.index(packed), text.rindex(packed), text.index(other)]
+    assert [(k, s) for k, s, _, _ in secrets.find_spans(text)] == [("assign", s) for s in starts]
+    assert secrets.mask(text) == "one [assign] two [assign] three [assign] end"
+
+
 def test_plain_secrets_and_near_misses():
     text = f"{SECRET} token: short AKIA{'A1' * 8} {'0f' * 16} {'0f' * 15}"
     assert [k for k, *_ in secrets.find_spans(text)] == ["assign", "access", "hex"]

@@ -2,10 +2,10 @@
 
 Each text starts a worklist. Every layer on it is searched for secrets, and
 unwrapped once by each decoder (URL escapes, Unicode escapes, base64, and
-compressed data inside base64); what comes out is a new layer, unless its text
-was seen before. The list runs dry when nothing is left to unwrap. Every layer
-knows where each of its characters came from, so findings are reported as spans
-of the original text.
+compressed data inside base64); what comes out is a new layer, unless the same
+text was seen before at the same place. The list runs dry when nothing is left to
+unwrap. Every layer knows where each of its characters came from, so findings are
+reported as spans of the original text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import html
 import lzma
 import re
@@ -133,6 +134,13 @@ class Layer:
     def __init__(self, text: str, first: np.ndarray, last: np.ndarray, depth: int):
         self.text, self.first, self.last, self.depth = text, first, last, depth
 
+    def key(self) -> bytes:
+        """The same for layers of the same text from the same place, and only for these."""
+        digest = hashlib.blake2b(self.text.encode(errors="surrogatepass"))
+        for places in (self.first, self.last):
+            digest.update(np.ascontiguousarray(places, dtype=np.int64))
+        return digest.digest()
+
     def replaced(self, pattern: re.Pattern, decode) -> Layer | None:
         """This layer with everything that the decoder can read put in its place; None without any."""
         texts, first, last, at = [], [], [], 0
@@ -192,12 +200,13 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     found = {(kind, start, end): 0 for kind, start, end in plain_spans(text)}
     if "%" in text or "\\" in text or "&" in text or BASE64.search(text):
         places = np.arange(len(text))
-        seen, work = {text}, [Layer(text, places, places + 1, 0)]
+        work = [Layer(text, places, places + 1, 0)]
+        seen = {work[0].key()}
         while work:
             for layer in work.pop().unwrapped():
-                if layer.text in seen:
+                if (key := layer.key()) in seen:
                     continue
-                seen.add(layer.text)
+                seen.add(key)
                 work.append(layer)
                 for kind, start, end in plain_spans(layer.text):
                     span = (kind, int(layer.first[start]), int(layer.last[end - 1]))
