@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
 from urllib.parse import quote
 
@@ -161,6 +163,33 @@ def test_every_copy_of_a_packed_secret_is_found():
     assert secrets.mask(text) == "one [assign] two [assign] three [assign] end"
 
 
+def wrapped(data: bytes, width: int = 76, line_break: str = "\n") -> str:
+    text = base64.b64encode(data).decode()
+    return line_break.join(text[i : i + width] for i in range(0, len(text), width))
+
+
+@pytest.mark.parametrize("width, line_break", [(76, "\n"), (64, "\r\n"), (50, "\n  ")])
+def test_secrets_in_wrapped_base64_are_found_whole(width, line_break):
+    noise = random.Random(2).randbytes(400).hex(" ").encode()
+    for before in range(30, 60):
+        plain = wrapped(b"x" * before + b" " + SECRET.encode() + b" and more text" * 5, width, line_break)
+        for text in (f"a\n{plain}\nafter", f"-----BEGIN NOTE-----\n{plain}\n-----END NOTE-----"):
+            ((kind, start, end, _),) = secrets.find_spans(text)
+            inside = text[start:end].replace(line_break, "")
+            assert kind == "assign" and abs(len(inside) - len(SECRET) * 4 / 3) <= 2
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        packed = wrapped(pack(noise + SECRET.encode()), width, line_break)
+        assert secrets.mask(f"a\n{packed}\n-----END NOTE-----") == "a\n[assign]\n-----END NOTE-----"
+
+
+def test_compressed_data_is_read_to_its_end():
+    noise = random.Random(2).randbytes(1_000_000).hex(" ").encode()
+    twice = gzip.compress(gzip.compress(noise + b" " + SECRET.encode(), 1), 1)
+    members = gzip.compress(b"nothing") + gzip.compress(b"here") + bz2.compress(SECRET.encode())
+    for data in (twice, members):
+        assert secrets.mask(f"a {base64.b64encode(data).decode()} b") == "a [assign] b"
+
+
 def test_plain_secrets_and_near_misses():
     text = f"{SECRET} token: short AKIA{'A1' * 8} {'0f' * 16} {'0f' * 15}"
     assert [k for k, *_ in secrets.find_spans(text)] == ["assign", "access", "hex"]

@@ -5,7 +5,8 @@ unwrapped once by each decoder (URL escapes, Unicode escapes, base64, and
 compressed data inside base64); what comes out is a new layer, unless the same
 text was seen before at the same place. The list runs dry when nothing is left to
 unwrap. Every layer knows where each of its characters came from, so findings are
-reported as spans of the original text.
+reported as spans of the original text. Base64 that is wrapped over lines is put
+together before it is decoded.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import html
+import itertools
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,8 +45,15 @@ UNICODE_ESCAPES = re.compile(
     r"(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|&\#[0-9]{1,7};|&\#[xX][0-9A-Fa-f]{1,6};|&[a-z]{2,6};"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines that may be wrapped base64, and one of them.
+LINES = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={0,2}[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}"
+)
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
-#: Compressed data is unwrapped in pieces of this many bytes, each with the end of the piece before.
+#: Compressed data is read in pieces of FED bytes and unwrapped in pieces of at most PIECE bytes, each searched
+#: with the end of the text before it.
+FED = 1 << 16
 PIECE = 1 << 20
 OVERLAP = 1 << 12
 
@@ -93,6 +103,11 @@ def _from_base64(found: str) -> bytes | None:
         return None
 
 
+def _start_from_base64(found: str) -> bytes:
+    """What base64 holds, without the last character if that is one too many."""
+    return _from_base64(found) or _from_base64(found[: len(found) // 4 * 4]) or b""
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode()
@@ -111,21 +126,97 @@ def _decompressor(data: bytes):
     return None
 
 
-def _unpacked(data: bytes, depth: int = 0) -> Iterator[str]:
-    """Texts of compressed data, piece by piece, so that memory stays bounded however far it expands."""
-    unpack, tail, rest = _decompressor(data), b"", data
-    while unpack is not None and not unpack.eof:
-        try:
-            piece = unpack.decompress(rest, PIECE)
-        except (zlib.error, OSError, lzma.LZMAError, EOFError):
-            return
-        rest = unpack.unconsumed_tail if hasattr(unpack, "unconsumed_tail") else b""
-        if not piece:
+def _members(pieces: Iterable[bytes]) -> Generator[bytes, None, bool]:
+    """The contents of compressed data, one member after the other; returns whether nothing but members was there."""
+    pieces, data = iter(pieces), b""
+    while True:
+        while len(data := data.lstrip(b"\0")) < 6 and (more := next(pieces, None)) is not None:
+            data += more
+        if not data or (unpack := _decompressor(data)) is None:
+            return not data
+        while not unpack.eof:
+            try:
+                while not unpack.eof and (piece := unpack.decompress(data, PIECE)):
+                    data = getattr(unpack, "unconsumed_tail", b"")
+                    yield piece
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return False
+            if not unpack.eof and (data := next(pieces, None)) is None:
+                return False
+        data = unpack.unused_data
+
+
+def _contents(data: bytes, times: int) -> Iterable[bytes]:
+    """What is in data that was compressed so many times."""
+    pieces: Iterable[bytes] = (data[i : i + FED] for i in range(0, len(data), FED))
+    for _ in range(times):
+        pieces = _members(pieces)
+    return pieces
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """Texts of compressed data, piece by piece, so that memory stays bounded however far it expands.
+
+    What is compressed again is unwrapped too, until it is plain or repeats itself.
+    """
+    heads = [data]
+    while _decompressor(heads[-1]) is not None:
+        head = tail = b""
+        for piece in _contents(data, len(heads)):
+            head = head if len(head) >= 6 else head + piece
+            yield (tail + piece).decode(errors="replace")
+            tail = (tail + piece)[-OVERLAP:]
+        if any(head[: len(h)] == h[: len(head)] for h in heads):
             return
-        if not tail and _decompressor(piece) is not None and piece != data[: len(piece)]:
-            yield from _unpacked(piece, depth + 1)
-        yield (tail + piece).decode(errors="replace")
-        tail = piece[-OVERLAP:]
+        heads.append(head)
+
+
+def _starts_well(line: str) -> bool:
+    """Whether a line can be the first of wrapped base64 that holds text or compressed data."""
+    data = _from_base64(line[: len(line) // 4 * 4]) or b""
+    try:
+        text = codecs.getincrementaldecoder("utf-8")().decode(data)
+    except UnicodeDecodeError:
+        text = ""
+    return _decompressor(data) is not None or _readable(text.encode()) is not None
+
+
+def _fit(joined: str) -> int:
+    """How well joined lines decode: 2 as a whole, 1 in part, 0 not at all."""
+    data = _start_from_base64(joined)
+    if _readable(data) is not None:
+        return 2 if _from_base64(joined) else 0
+    members, some = _members(_contents(data, 0)), 0
+    while True:
+        try:
+            next(members)
+            some = 1
+        except StopIteration as end:
+            return 2 if some and end.value else some
+
+
+def _wrapped(found: str, after_text: bool) -> Iterator[tuple[int, int]]:
+    """The gaps between lines that are one piece of base64.
+
+    Such lines are equally long. The last may be shorter, and so may the first if
+    it comes after other text.
+    """
+    lines = [m.span() for m in LINE.finditer(found)]
+    at = 0
+    while at < len(lines) - 1:
+        (start, end), (next_start, next_end) = lines[at : at + 2]
+        stop = at + 1
+        if found[end - 1] != "=" and _starts_well(found[start:end]):
+            width = max(end - start, next_end - next_start) if after_text and at == 0 else end - start
+            while stop < len(lines) and lines[stop][1] - lines[stop][0] == width and found[lines[stop - 1][1] - 1] != "=":
+                stop += 1
+            stops = [stop]
+            if stop < len(lines) and lines[stop][1] - lines[stop][0] < width and found[lines[stop - 1][1] - 1] != "=":
+                stops = [stop + 1, stop]
+            fits = {s: _fit("".join(found[a:b] for a, b in lines[at:s])) for s in stops if s > at + 1}
+            stop = max(fits, key=fits.get) if any(fits.values()) else at + 1
+            yield from ((lines[i][1], lines[i + 1][0]) for i in range(at, stop - 1))
+        at = stop
 
 
 class Layer:
@@ -163,13 +254,25 @@ class Layer:
             self.depth + 1,
         )
 
+    def joined(self) -> Layer:
+        """This layer without the line breaks inside wrapped base64."""
+        keep = None
+        for m in LINES.finditer(self.text):
+            before = self.text[self.text.rfind("\n", 0, m.start()) + 1 : m.start()]
+            for start, end in _wrapped(m[0], bool(before.strip())):
+                keep = np.ones(len(self.text), dtype=bool) if keep is None else keep
+                keep[m.start() + start : m.start() + end] = False
+        if keep is None:
+            return self
+        text = "".join(itertools.compress(self.text, keep.tolist()))
+        return Layer(text, self.first[keep], self.last[keep], self.depth)
+
     def unwrapped(self) -> Iterator[Layer]:
         """The layers one decoding below this one."""
         if "%" in self.text and (layer := self.replaced(URL_ESCAPES, _url)):
             yield layer
         if ("\\" in self.text or "&" in self.text) and (layer := self.replaced(UNICODE_ESCAPES, _unicode)):
             yield layer
-        packed: list[tuple[int, int, bytes]] = []
 
         def plain(found: str) -> tuple[str, list[int]] | None:
             text = _readable(data) if (data := _from_base64(found)) else None
@@ -178,14 +281,14 @@ class Layer:
             edges = np.cumsum([0, *(len(c.encode()) for c in text)]) * 4 // 3
             return text, np.diff(edges).tolist()
 
-        if layer := self.replaced(BASE64, plain):
+        whole = self.joined()
+        if layer := whole.replaced(BASE64, plain):
             yield layer
-        for m in BASE64.finditer(self.text):
-            if (data := _from_base64(m[0])) and _decompressor(data) is not None:
-                packed.append((int(self.first[m.start()]), int(self.last[m.end() - 1]), data))
-        for start, end, data in packed:
-            for text in _unpacked(data):
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end), self.depth + 1)
+        for m in BASE64.finditer(whole.text):
+            if _decompressor(data := _start_from_base64(m[0])) is not None:
+                start, end = whole.first[m.start()], whole.last[m.end() - 1]
+                for text in _unpacked(data):
+                    yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), self.depth + 1)
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, int]]:
