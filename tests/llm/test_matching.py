@@ -243,6 +243,23 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_keeps_articles_in_unusual_places():
+    # The pages are made up for this test.
+    lines = [f"Paragraph {i} of the text, which is long enough, tells what happened on day {i}." for i in range(6)]
+    body, whole = "".join(f"<p>{x}</p>" for x in lines), "\n".join(lines)
+    menu, remark = "<nav>Home</nav>", f"<div class='comments'><p>{lines[0]}</p></div>"
+    assert main_text(f"<div class='site has-sidebar'>{menu}<div class=post>{body}</div>{remark}</div>") == whole
+    section = f"<section id='sharing-data'><h2>Sharing</h2>{body}</section><h2 id='search'>Search</h2>"
+    assert main_text(f"<article>{body}{section}{body}{remark}</article>") == f"{whole}\nSharing\n{whole}\nSearch\n{whole}"
+    assert main_text(f"<article>{body}<section id=search><h2>Search</h2>{body}</section></article>") == f"{whole}\nSearch\n{whole}"
+    assert main_text(f"<svg class='a' /><article>{body}</article><svg><text>x</text></svg>") == whole
+    assert main_text(f"<article>{body}</article><article><p>{lines[1]}</p></article>") == f"{whole}\n{lines[1]}"
+    teasers = "<article class=teaser><h3><a href=x>Other news</a></h3><p>More, soon.</p></article>" * 4
+    assert main_text(f"<div class=story>{body}</div>{teasers}") == whole
+    assert main_text(f"<main>{body}</main>{teasers}") == whole
+    assert main_text("<div class='menu'>Home</div>") == ""
+
+
 def test_exact_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
