@@ -213,6 +213,14 @@ def test_mix_meets_its_targets(spark):
     assert again == sorted(map(tuple, rows))
 
 
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    texts = ["w " * 100] * 1000 + ["w " * 20_000] * 3
+    docs = documents(spark, texts, source=["a"] * len(texts))
+    for seed in range(3):
+        rows = [r["mix"] for r in mixing.mix_sources(docs, share=0.35, seed=seed).collect()]
+        assert abs(sum(r["size"] * r["copies"] for r in rows) - rows[0]["target"]) <= 50
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 24)) * rng.uniform(0.5, 2, size=(3000, 1))

@@ -8,12 +8,16 @@ ascending order of
 
     (u / (1 - u)) / (p / (1 - p)),    p = the fractional part, its inclusion probability
 
-until the source's remaining words are used up. Documents may carry a
-preference, so that inclusion probabilities differ within a source as well.
+until the source's remaining words are used up. A document that is too long for
+what remains is passed over. Documents may carry a preference, so that inclusion
+probabilities differ within a source as well.
 
 The order is never sorted as a whole. Words are summed per source and slice of
 the order, which shows the slice where the words run out; only the documents of
-that slice are put in order.
+that slice are put in order. The same is done again with the words still missing
+and the documents that fit, as long as it takes several to fill the gap; then the
+longest that fits is taken. Each step at least halves the gap. When none fits, one
+that is too long may still bring the source closer to its target.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from .common import SPACED_WORD, stored
 
 #: Slices of the sampling order per source.
 SLICES = 4_096
+STRETCHES = "array<struct<after:double,stop:double,room:double>>"
 
 
 def word_count(text: str | Column) -> Column:
@@ -77,6 +82,58 @@ def _pareto_order(u: Column, part: Column, odds_factor: Column) -> Column:
     return F.when(part > 0, rank / (rank + part * odds_factor)).otherwise(1.0)
 
 
+def _taken(at: Column, size: Column, stretches: Column, extra: Column) -> Column:
+    """Whether a document is in a stretch of the order and fitted there, or was taken besides."""
+    return F.exists(stretches, lambda s: (at > s["after"]) & (at < s["stop"]) & (size <= s["room"])) | F.exists(
+        extra, lambda e: (at == e["at"]) & (size == e["size"])
+    )
+
+
+def _gone_through(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The cuts with one more stretch for each source that lacks several documents: up to the first that is too much."""
+    after = F.coalesce(F.try_element_at("stretches", F.lit(-1))["stop"], F.lit(-1.0))
+    fitting = (
+        ranked.join(F.broadcast(cuts.where("several")), F.col("of").eqNullSafe(F.col("cut_of")))
+        .where((F.col("at") > after) & (F.col("size") <= F.col("missing")))
+        .where(~F.exists("extra", lambda e: (e["at"] == F.col("at")) & (e["size"] == F.col("size"))))
+        .select("of", "size", "at", "slice", F.col("missing").alias("room"))
+    )
+    slices = fitting.groupBy("of", "slice").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+    so_far = Window.partitionBy("of").orderBy("slice")
+    filled = stored(slices.withColumn("words_so_far", F.sum("words").over(so_far)), "mix-slices")
+    last = (
+        filled.where(F.col("words_so_far") > F.col("room"))
+        .groupBy(F.col("of").alias("last_of"))
+        .agg(F.min(F.struct("slice", (F.col("words_so_far") - F.col("words")).alias("before"))).alias("cut"))
+    )
+    in_cut = fitting.join(
+        F.broadcast(last), F.col("of").eqNullSafe(F.col("last_of")) & (F.col("slice") == F.col("cut.slice"))
+    )
+    in_order = Window.partitionBy("of").orderBy("at")
+    over = F.col("words_so_far") > F.col("room")
+    stops = (
+        in_cut.withColumn("words_so_far", F.col("cut.before") + F.sum("size").over(in_order))
+        .groupBy(F.col("of").alias("stop_of"))
+        .agg(
+            F.min(F.when(over, F.col("at"))).alias("stop"),
+            F.max(F.when(over, F.col("cut.before")).otherwise(F.col("words_so_far"))).alias("used"),
+        )
+    )
+    totals = filled.groupBy(F.col("of").alias("all_of")).agg(F.sum("words").alias("all_words"))
+    more = F.struct(after.alias("after"), F.coalesce("stop", F.lit(2.0)).alias("stop"), F.col("missing").alias("room"))
+    used = F.coalesce("used", "all_words", F.lit(0))
+    return (
+        cuts.join(stops, F.col("cut_of").eqNullSafe(F.col("stop_of")), "left")
+        .join(totals, F.col("cut_of").eqNullSafe(F.col("all_of")), "left")
+        .select(
+            "cut_of",
+            F.when(F.col("several"), F.array_append("stretches", more)).otherwise(F.col("stretches")).alias("stretches"),
+            "extra",
+            F.when(F.col("several"), F.col("missing") - used).otherwise(F.col("missing")).alias("missing"),
+        )
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -92,13 +149,12 @@ def mix_sources(
     """All columns of the documents, plus `mix` (or the name given): size, source_size, target, copies.
 
     `copies` is how many times the mix holds the document. Only whole documents
-    are taken, so a source misses its target by less than one short document
-    where it has some. The order stops before the first document that does not
-    fit; the rest of the target goes to the documents of the closest sizes.
+    are taken; in the end no document is left out that would bring its source
+    closer to the target.
 
     preference: column of factors above 0 that scale a document's inclusion odds.
-    Null text has no words, a null source is a source of its own, documents that
-    repeat an id share one fate, and an empty table gives an empty mix.
+    Null text has no words, a null source is a source of its own, documents of one
+    id and length share one fate, and an empty table gives an empty mix.
     """
     base = docs.select(
         F.col(doc_id).alias("id"),
@@ -128,63 +184,58 @@ def mix_sources(
         )
         .withColumn("slice", F.floor(F.col("at") * SLICES))
     )
-    slices = ranked.groupBy("of", "slice").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
-    so_far = Window.partitionBy("of").orderBy("slice")
-    filled = slices.withColumn("words_so_far", F.sum("words").over(so_far))
-    last = (
-        filled.where(F.col("words_so_far") > F.col("room"))
-        .groupBy(F.col("of").alias("cut_of"))
-        .agg(
-            F.min(F.struct("slice", (F.col("words_so_far") - F.col("words")).alias("before"))).alias("cut")
-        )
+    # Per source: the stretches of the order gone through, documents taken besides, and the words still missing.
+    cuts = stored(
+        plan.where("part > 0").select(
+            F.col("of").alias("cut_of"),
+            F.array().cast(STRETCHES).alias("stretches"),
+            F.array().cast("array<struct<at:double,size:long>>").alias("extra"),
+            (F.col("target") - F.col("whole") * F.col("source_size")).alias("missing"),
+            F.lit(True).alias("several"),
+        ),
+        "mix-cuts",
     )
-    in_cut = ranked.join(last, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("slice") == F.col("cut.slice")))
-    in_order = Window.partitionBy("of").orderBy("at")
-    cuts = (
-        in_cut.withColumn("words_so_far", F.col("cut.before") + F.sum("size").over(in_order))
-        .groupBy("of")
-        .agg(
-            F.min(F.when(F.col("words_so_far") > F.col("room"), F.col("at"))).alias("stop"),
-            F.max(
-                F.when(F.col("words_so_far") <= F.col("room"), F.col("words_so_far")).otherwise(
-                    F.col("cut.before")
-                )
-            ).alias("used"),
-            F.first("room").alias("room"),
-        )
-        .select(F.col("of").alias("cut_of"), "stop", (F.col("room") - F.col("used")).alias("missing"))
-    )
-    cuts = stored(cuts.withColumn("extra", F.array().cast("array<double>")), "mix-cuts")
-    for _ in range(3):
-        left_out = ranked.join(cuts, F.col("of").eqNullSafe(F.col("cut_of"))).where(
-            (F.col("at") >= F.col("stop"))
-            & ~F.array_contains("extra", F.col("at"))
+    while (still := cuts.agg(F.count("several").alias("open"), F.count_if("several").alias("several")).first())["open"]:
+        if still["several"]:
+            cuts = stored(_gone_through(ranked, cuts), "mix-cuts")
+        left_out = ranked.join(F.broadcast(cuts), F.col("of").eqNullSafe(F.col("cut_of"))).where(
+            ~_taken(F.col("at"), F.col("size"), F.col("stretches"), F.col("extra"))
             & (F.abs(F.col("missing") - F.col("size")) < F.abs(F.col("missing")))
         )
         best = left_out.groupBy(F.col("of").alias("best_of")).agg(
-            F.min(F.struct(F.abs(F.col("missing") - F.col("size")), "at", "size")).alias("best")
+            F.min(
+                F.struct(
+                    (F.col("size") > F.col("missing")).alias("too_long"),
+                    F.abs(F.col("missing") - F.col("size")).alias("off"),
+                    "at",
+                    "size",
+                )
+            ).alias("best")
         )
+        several = F.col("missing") > 2 * F.col("best.size")
+        same = F.col("best").isNull() | several
         cuts = stored(
             cuts.join(best, F.col("cut_of").eqNullSafe(F.col("best_of")), "left").select(
                 "cut_of",
-                "stop",
-                (F.col("missing") - F.coalesce(F.col("best.size"), F.lit(0))).alias("missing"),
-                F.when(F.col("best").isNull(), F.col("extra"))
-                .otherwise(F.array_append("extra", F.col("best.at")))
+                "stretches",
+                F.when(same, F.col("extra"))
+                .otherwise(F.array_append("extra", F.struct("best.at", "best.size")))
                 .alias("extra"),
+                F.when(same, F.col("missing")).otherwise(F.col("missing") - F.col("best.size")).alias("missing"),
+                several.alias("several"),
             ),
             "mix-cuts",
         )
 
     rules = plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
-        F.struct("of", "source_size", "target", "whole", "part", "stop", "extra").alias("_rule")
+        F.struct("of", "source_size", "target", "whole", "part", "stretches", "extra").alias("_rule")
     )
     # One row per source, written so that its size is known: Spark then spares the texts a shuffle.
     rules = stored(rules, "mix-rules")
     factor = F.col(preference).cast("double") if preference else F.lit(1.0)
     at = _pareto_order(_uniform(doc_id, seed), F.col("_rule.part"), factor)
     taken = (F.col("_rule.part") > 0) & (
-        F.col("_rule.stop").isNull() | (at < F.col("_rule.stop")) | F.array_contains("_rule.extra", at)
+        (word_count(text) == 0) | _taken(at, word_count(text), F.col("_rule.stretches"), F.col("_rule.extra"))
     )
     copies = F.col("_rule.whole") + F.when(taken, 1).otherwise(0)
     mix = F.struct(
