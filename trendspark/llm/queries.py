@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import align_tokens, rate_links
 from .common import fold, read_table
 from .language_id import label_languages, learn_languages
 from .main_text import extract_main_text
 from .mixing import mix_sources
 from .neighbours import nearest
+from .packing import pack_documents
 from .passages import find_passages
 from .quality import learn_quality, score_quality
 from .repeats import drop_repeats
@@ -121,3 +123,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id among the documents that near copies connect it to."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    pieces = pack_documents(read_table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document, and how usual its links are in all documents."""
+    aligned = align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
