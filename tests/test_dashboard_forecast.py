@@ -101,14 +101,15 @@ def test_build_reads_compressed_and_single_files_and_keeps_the_target_on_errors(
     assert build(f"{raw}/a.csv.gz") == ["zipped"]
 
 
-def test_store_writes_only_what_a_delivery_brings(spark, tmp_folder, monkeypatch):
-    monkeypatch.setattr("trendspark.plans.store.DELIVERIES_TO_MERGE", 3)
+def test_store_writes_only_what_a_delivery_brings(spark, tmp_folder):
     doc = category_doc(spark, [("1", "A")])
     store = VideoStore(spark, tmp_folder)
-    rows = [row(f"v{i}", "2023-02-01", 5) for i in range(6)] + [row("v0", "2023-02-02", 50)]
-    deliveries = [rows[:4], rows[4:5], rows[5:6], rows[6:]]
-    for delivery in deliveries:
+    rows = [row(f"v{i}", f"2023-0{i + 1}-01", 5) for i in range(6)] + [row("v0", "2023-02-02", 50)]
+    written = []
+    for delivery in (rows[:4], rows[4:5], rows[5:6], rows[6:], rows[3:]):
+        before = store.table.version().parts
         store.merge_snapshots(snapshots(spark, delivery), doc)
-    assert [spark.read.parquet(store.state_path(v)).count() for v in store.versions()] == [4, 1, 1, 1]
-    assert store.versions("whole") == [3]
+        after = store.table.version().parts
+        written.append(sorted(part for part in after if after[part] != before.get(part)))
+    assert written == [["2023-01", "2023-02", "2023-03", "2023-04"], ["2023-05"], ["2023-06"], ["2023-01"], []]
     assert as_multiset(collect(store.videos())) == as_multiset(collect(build_videos(snapshots(spark, rows), doc)))

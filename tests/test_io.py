@@ -12,6 +12,7 @@ from trendspark.plans.jobs import export_videos_csv, run_build_videos
 from trendspark.plans.videos import build_videos
 from trendspark.schemas import CATEGORY_DOCUMENT_SCHEMA
 from trendspark.sources.files import read_category_json, read_snapshots_csv
+from trendspark.plans.store import VideoStore
 from trendspark.sources.sinks import write_csv, write_table
 from trendspark.sources.tables import read_named_categories, read_named_snapshots
 
@@ -134,9 +135,9 @@ def test_command_line_merge_is_idempotent(spark, tmp_folder, capsys):
     args = ["--categories", f"{base}/category_feed.parquet", "--store", f"{tmp_folder}/store"]
     main(["merge", "--snapshots", f"{base}/trending_snapshots.parquet", *args])
     main(["merge", "--snapshots", f"{base}/snapshot_increment.parquet", *args])
-    first = as_multiset(collect(spark.read.parquet(f"{tmp_folder}/store/videos")))
+    first = as_multiset(collect(VideoStore(spark, f"{tmp_folder}/store").videos()))
     main(["merge", "--snapshots", f"{base}/snapshot_increment.parquet", *args])
-    assert as_multiset(collect(spark.read.parquet(f"{tmp_folder}/store/videos"))) == first
+    assert as_multiset(collect(VideoStore(spark, f"{tmp_folder}/store").videos())) == first
     raw = read_named_snapshots(spark, base).unionByName(read_named_snapshots(spark, base, "snapshot_increment"))
     assert first == as_multiset(collect(build_videos(raw, read_named_categories(spark, base))))
     assert capsys.readouterr().out.count("rows in") == 3

@@ -44,7 +44,7 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, base, tmp_folder):
     assert merged == as_multiset(collect(build_videos(raw.unionByName(inc), doc)))
     again = as_multiset(collect(store.merge_snapshots(inc, doc)))
     assert again == merged
-    assert store.versions() == [1, 2, 3]
+    assert store.versions() == [1, 2]  # what changes no video publishes nothing
 
 
 def test_stream_adds_to_what_a_store_already_holds(spark, base, tmp_folder):

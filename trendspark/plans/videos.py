@@ -151,7 +151,12 @@ def collapse_to_videos(clean: DataFrame) -> DataFrame:
 
 def name_categories(videos: DataFrame, category_doc: DataFrame) -> DataFrame:
     """Attach category names (Unknown Category when unmatched) and project the video columns."""
-    named = videos.join(category_lookup(category_doc), on="category_id", how="left")
+    return name_from_lookup(videos, category_lookup(category_doc))
+
+
+def name_from_lookup(videos: DataFrame, names: DataFrame) -> DataFrame:
+    """The same, with names that have already been looked up (category_id, category_name)."""
+    named = videos.join(names, on="category_id", how="left")
     named = fill_defaults(named, {"category_name": UNKNOWN_CATEGORY})
     return named.select(*VIDEO_COLUMNS)
 

@@ -407,6 +407,22 @@ def merge_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     return store.merge_snapshots(increment_snapshots(spark, folder), doc)
 
 
+def publish_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the later delivery as a new version of the stored videos table; returns the videos it changes."""
+    store, doc = VideoStore(spark, _run_folder(spark, "published-videos")), category_document(spark, folder)
+    store.merge_snapshots(raw_snapshots(spark, folder), doc)
+    before = store.versions()[-1]
+    store.merge_snapshots(increment_snapshots(spark, folder), doc)
+    return store.changes(before)
+
+
+def replace_trending_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes the later delivery as a correction that replaces whole trending days; returns the corrected videos."""
+    store, doc = VideoStore(spark, _run_folder(spark, "corrected-videos")), category_document(spark, folder)
+    store.merge_snapshots(raw_snapshots(spark, folder), doc)
+    return store.replace_days(raw_snapshots(spark, folder), increment_snapshots(spark, folder), doc)
+
+
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the later delivery into a video store, rebuilds all dashboard datasets, returns their control totals."""
     root = _run_folder(spark, "dashboard")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import csv
 import io
+import os
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -46,6 +48,55 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hpath = hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole content, or return False if the name is taken.
+
+    The file is written under another name and then put in place in one step that
+    fails if another writer was first: a link on a local disk, and elsewhere a
+    rename, which HDFS and stores with its semantics refuse for a name in use.
+    """
+    fs, final = hadoop_fs(spark, path)
+    fs.mkdirs(final.getParent())
+    _, draft = hadoop_fs(spark, f"{final.getParent().toString()}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    try:
+        if fs.getScheme() == "file":
+            os.link(draft.toUri().getPath(), final.toUri().getPath())
+            return True
+        return not fs.exists(final) and fs.rename(draft, final)
+    except FileExistsError:
+        return False
+    finally:
+        if fs.exists(draft):
+            fs.delete(draft, False)
+
+
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Move a finished folder to its target; what was there stays beside it, hidden, as `.<name>.before-<id>`."""
+    fs, final = hadoop_fs(spark, target)
+    _, new = hadoop_fs(spark, written)
+    if fs.exists(final):
+        _, before = hadoop_fs(spark, f"{final.getParent().toString()}/.{final.getName()}.before-{uuid.uuid4().hex}")
+        if not fs.rename(final, before):
+            raise OSError(f"can't replace {target}")
+    if not fs.rename(new, final):
+        raise OSError(f"can't put {written} in place of {target}")
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files under a path (a file, a folder or a glob), whatever their names, but for hidden and marker files.
 
