@@ -58,7 +58,7 @@ def tables(request):
 
 def test_every_sql_statement_has_a_query():
     names = {n[: -len("_SQL")].lower() for n in dir(duckdb_sql) if n.endswith("_SQL") and n.isupper()}
-    helpers = {"ingest_snapshot_csv", "ingest_category_json", "stream_daily_trending"}
+    helpers = {"ingest_snapshot_csv", "ingest_category_json", "stream_daily_trending", "stream_archive_snapshots"}
     assert names - set(CHECKED) - set(APPROXIMATE) - helpers == set()
 
 

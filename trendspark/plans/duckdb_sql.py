@@ -514,3 +514,91 @@ EXTRACT_YEAR_SQL = WITH_VIDEOS + (
     "CAST(year(first_trending_date) AS INTEGER) AS trending_year FROM v"
 )
 WEEKDAY_NAME_SQL = WITH_VIDEOS + f"SELECT video_id, {_WEEKDAY} AS weekday FROM v"
+
+DASHBOARD_CUBE_SQL = WITH_VIDEOS + (
+    "SELECT CAST(year(first_trending_date) AS INTEGER) AS trending_year, category_name, language, "
+    "count(*) AS videos, count(DISTINCT channel_title) AS channels, CAST(sum(view_count) AS BIGINT) AS views, "
+    "CAST(sum(likes + dislikes + comment_count) AS BIGINT) AS interactions, "
+    "count(*) FILTER (comments_disabled) AS comments_disabled_videos, "
+    "count(*) FILTER (ratings_disabled) AS ratings_disabled_videos, "
+    "CAST(sum(days_to_trend) AS BIGINT) AS total_days_to_trend "
+    "FROM v GROUP BY CUBE (year(first_trending_date), category_name, language)"
+)
+
+TITLE_CHANGE_EFFECT_SQL = WITH_CLEANING + f"""
+, days AS (
+    SELECT video_id, CAST(trending_date AS DATE) AS d, max(view_count) AS views,
+           max({{'t': trending_date, 'v': view_count, 'title': trim(video_title, '{_WS}')}}).title AS title
+    FROM k GROUP BY ALL
+), marked AS (
+    SELECT *, CASE WHEN title <> lag(title) OVER (PARTITION BY video_id ORDER BY d) THEN 1 ELSE 0 END AS changed FROM days
+), numbered AS (
+    SELECT *, sum(changed) OVER (PARTITION BY video_id ORDER BY d) AS run FROM marked
+), runs AS (
+    SELECT video_id, run, min(d) AS changed_on, any_value(title) AS title,
+           (arg_max(views, d) - arg_min(views, d)) / nullif(max(d) - min(d), 0) AS rate
+    FROM numbered GROUP BY ALL
+)
+SELECT now.video_id, now.changed_on, was.title AS old_title, now.title AS new_title,
+       was.rate AS old_views_per_day, now.rate AS new_views_per_day
+FROM runs AS now JOIN runs AS was ON was.video_id = now.video_id AND was.run = now.run - 1
+"""
+
+CATEGORY_TRENDING_SURVIVAL_SQL = WITH_VIDEOS + """
+, stays AS (
+    SELECT category_name, days_trending AS days,
+           CAST(last_trending_date AS DATE) < (SELECT max(CAST(last_trending_date AS DATE)) FROM v) AS ended
+    FROM v
+), steps AS (
+    SELECT a.category_name, a.days, (SELECT count(*) FROM stays b WHERE b.category_name = a.category_name AND b.days >= a.days) AS at_risk,
+           count(*) FILTER (ended) AS ended
+    FROM stays a GROUP BY ALL
+)
+SELECT *, (SELECT product(1 - b.ended / b.at_risk) FROM steps b WHERE b.category_name = a.category_name AND b.days <= a.days) AS survival
+FROM steps a
+"""
+
+BROKEN_DELIVERY_DAYS_SQL = WITH_CLEANING + """
+, counts AS (
+    SELECT CAST(trending_date AS DATE) AS d, count(DISTINCT video_id) AS videos FROM k GROUP BY ALL
+), days AS (
+    SELECT CAST(r.d AS DATE) AS d, coalesce(videos, 0) AS videos
+    FROM (SELECT unnest(range((SELECT min(d) FROM counts), (SELECT max(d) FROM counts) + 1, INTERVAL 1 DAY)) AS d) r
+    LEFT JOIN counts ON counts.d = r.d
+), expected AS (
+    SELECT a.d, a.videos, median(b.videos) AS usual
+    FROM days a LEFT JOIN days b ON a.d <> b.d AND (a.d - b.d) % 7 = 0 AND abs(a.d - b.d) <= 56 GROUP BY ALL
+)
+SELECT d AS trending_day, videos, usual AS expected_videos,
+       coalesce(videos < usual / 2 OR videos > usual * 2, false) AS broken
+FROM expected
+"""
+
+TAG_PAIRS_SQL = WITH_VIDEOS + """
+, tags AS (
+    SELECT DISTINCT video_id, trim(lower(unnest(string_split(tags, '|'))), ' "') AS tag FROM complete WHERE view_count <> 0
+), carried AS (
+    SELECT *, count(*) OVER (PARTITION BY tag) AS total FROM tags WHERE tag NOT IN ('', '[none]')
+)
+SELECT a.tag, b.tag AS other_tag, count(*) AS videos,
+       count(*) * (SELECT count(*) FROM v) / (CAST(any_value(a.total) AS DOUBLE) * any_value(b.total)) AS lift
+FROM carried a JOIN carried b ON a.video_id = b.video_id AND a.tag < b.tag
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
+# A correction takes the place of all rows held for the days from its earliest to its latest cleaned one.
+REPLACE_TRENDING_DAYS_SQL = BUILD_VIDEOS_SQL.replace(
+    "FROM trending_snapshots",
+    "FROM (SELECT * FROM snapshot_increment UNION ALL SELECT * FROM trending_snapshots WHERE "
+    "(SELECT max(trending_date) FROM corrected) IS NULL "
+    "OR left(trending_date, 10) < (SELECT left(min(trending_date), 10) FROM corrected) "
+    "OR left(trending_date, 10) > (SELECT left(max(trending_date), 10) FROM corrected))",
+).replace("WITH ", "WITH corrected AS (" + WITH_CLEANING.replace("trending_snapshots", "snapshot_increment")
+    + "SELECT strftime(trending_date, '%Y-%m-%d') AS trending_date FROM k), ", 1)
+
+PUBLISH_DELIVERY_SQL = (
+    "SELECT new.*, CASE WHEN old.video_id IS NULL THEN 'inserted' ELSE 'updated' END AS change "
+    f"FROM ({MERGE_SNAPSHOT_INCREMENT_SQL}) AS new LEFT JOIN ({BUILD_VIDEOS_SQL}) AS old ON old.video_id = new.video_id "
+    "WHERE old IS DISTINCT FROM new"
+)
+STREAM_ARCHIVE_SNAPSHOTS_SQL = "SELECT * FROM trending_snapshots UNION SELECT * FROM snapshot_increment"

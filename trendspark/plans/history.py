@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import pooled_interaction_rate
 from ..functions.timestamps import utc_date
+from ..operators.cleaning import trim_text
 from ..schemas import COUNTER_COLUMNS
 
 ATTRIBUTES = ["video_title", "channel_title", "category_id", "comments_disabled", "ratings_disabled"]
@@ -32,15 +33,69 @@ def video_attribute_history(k: DataFrame) -> DataFrame:
     )
 
 
+def title_change_effect(k: DataFrame) -> DataFrame:
+    """Views gained per day under the title before and after each change of a video's title.
+
+    A day's last snapshot gives the day's title, without white space around it. Views
+    gained on the way from one title to the next count for neither; a title that held
+    for one day has no rate.
+    """
+    named = trim_text(k, ["video_title"], all_whitespace=True)
+    last = F.max(F.struct("trending_date", "view_count", "video_title"))["video_title"]
+    days = named.groupBy("video_id", utc_date("trending_date").alias("day")).agg(
+        last.alias("title"), F.max("view_count").alias("views")
+    )
+    in_order = Window.partitionBy("video_id").orderBy("day")
+    changed = F.lag("title").over(in_order) != F.col("title")
+    runs = days.withColumn("changed", F.coalesce(changed, F.lit(False)).cast("int")).withColumn("run", F.sum("changed").over(in_order))
+    span = F.date_diff(F.max("day"), F.min("day"))
+    gained = F.max_by("views", "day") - F.min_by("views", "day")
+    rates = runs.groupBy("video_id", "run").agg(
+        F.min("day").alias("changed_on"), F.first("title").alias("new_title"), (gained / F.nullif(span, F.lit(0))).alias("new_views_per_day")
+    )
+    before = Window.partitionBy("video_id").orderBy("run")
+    return rates.select(
+        "video_id",
+        "changed_on",
+        F.lag("new_title").over(before).alias("old_title"),
+        "new_title",
+        F.lag("new_views_per_day").over(before).alias("old_views_per_day"),
+        "new_views_per_day",
+        "run",
+    ).where("run > 0").drop("run")
+
+
+def category_trending_survival(v: DataFrame) -> DataFrame:
+    """Share of a category's videos that stay listed for longer than each number of days.
+
+    Videos still listed on the last day of the data have not ended: they count for as
+    long as they have been seen and then leave the estimate (Kaplan and Meier).
+    """
+    day = utc_date("last_trending_date")
+    ended = day < F.lit(v.agg(F.max(day)).first()[0]).cast("date")
+    stays = v.groupBy("category_name", F.col("days_trending").alias("days")).agg(
+        F.count(F.lit(1)).alias("videos"), F.count_if(ended).alias("ended")
+    )
+    longer = Window.partitionBy("category_name").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("category_name").orderBy("days")
+    left = stays.withColumn("at_risk", F.sum("videos").over(longer))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far)
+    return left.select("category_name", "days", "at_risk", "ended", survival.alias("survival"))
+
+
+def video_tags(rows: DataFrame) -> DataFrame:
+    """Each tag of each video once, in lower case and without quotes, from snapshots that still have their tags."""
+    tag = F.btrim(F.lower("piece"), F.lit(' "'))
+    pieces = rows.select("video_id", F.explode(F.split("tags", r"\|")).alias("piece"))
+    return pieces.select("video_id", tag.alias("tag")).where("tag not in ('', '[none]')").distinct()
+
+
 def tag_report(v: DataFrame, rows: DataFrame) -> DataFrame:
     """Videos, views and pooled interaction rate of every tag, in whatever case or quotes it was written.
 
     rows: the snapshots that the videos were built from, while they still have their tags.
     """
-    tag = F.btrim(F.lower("piece"), F.lit(' "'))
-    pieces = rows.select("video_id", F.explode(F.split("tags", r"\|")).alias("piece"))
-    tagged = pieces.select("video_id", tag.alias("tag")).where("tag not in ('', '[none]')").distinct()
-    return tagged.join(v, "video_id").groupBy("tag").agg(
+    return video_tags(rows).join(v, "video_id").groupBy("tag").agg(
         F.count(F.lit(1)).alias("videos"),
         F.sum("view_count").alias("total_views"),
         pooled_interaction_rate().alias("interaction_rate"),

@@ -301,3 +301,29 @@ def video_trending_streaks(k: DataFrame) -> DataFrame:
         F.max("len").cast("int").alias("longest_run"),
         (F.date_diff(F.max("hi"), F.min("lo")) + 1).cast("int").alias("span_days"),
     )
+
+
+#: Weeks before and after a day whose same weekdays say how many videos to expect.
+NEARBY_WEEKS = 8
+
+
+def broken_delivery_days(k: DataFrame) -> DataFrame:
+    """Videos listed per day, against the median of the same weekday in the weeks around it.
+
+    A day is broken if it lists less than half or more than twice as many. Days
+    without rows count as 0 videos; days outside the data do not count.
+    """
+    counts = k.groupBy(utc_date("trending_date").alias("trending_day")).agg(F.count_distinct("video_id").alias("videos"))
+    first, last = [F.lit(day).cast("date") for day in counts.agg(F.min("trending_day"), F.max("trending_day")).first()]
+    every = k.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("trending_day"))
+    days = every.join(counts, "trending_day", "left").select(
+        "trending_day", F.coalesce("videos", F.lit(0)).cast("long").alias("videos")
+    )
+    weeks = F.array(*[F.lit(7 * week) for week in range(-NEARBY_WEEKS, NEARBY_WEEKS + 1) if week])
+    nearby = days.select(F.col("videos").alias("usual"), F.explode(weeks).alias("off"), "trending_day")
+    nearby = nearby.select("usual", F.date_add("trending_day", F.col("off")).alias("trending_day"))
+    expected = nearby.groupBy("trending_day").agg(F.median("usual").alias("expected_videos"))
+    broken = (F.col("videos") < F.col("expected_videos") / 2) | (F.col("videos") > F.col("expected_videos") * 2)
+    return days.join(expected, "trending_day", "left").select(
+        "trending_day", "videos", "expected_videos", F.coalesce(broken, F.lit(False)).alias("broken")
+    )

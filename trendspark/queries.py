@@ -21,12 +21,15 @@ from .operators.lookup import category_lookup
 from .operators.lookup import flatten_categories as _flatten
 from .plans import analyses as A
 from .plans import approx as X
+from .plans import cube as C
 from .plans import dashboard as D
 from .plans import forecast as FC
 from .plans import history as H
 from .plans import profiles as P
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import summaries as SU
+from .plans import topics as TO
 from .plans import trends as T
 from .plans.language_model import language_model_backfill as _backfill
 from .plans.language_model import evaluate as _evaluate_language_model
@@ -581,8 +584,7 @@ def video_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Reach and interaction of every tag that trending videos carry."""
-    rows = S.drop_zero_rows(V.complete_rows(raw_snapshots(spark, folder)), "view_count")
-    return H.tag_report(stored_videos(spark, folder), rows)
+    return H.tag_report(stored_videos(spark, folder), _tagged_snapshots(spark, folder))
 
 
 def channel_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,3 +601,57 @@ def reconcile_delivery(spark: SparkSession, folder: str) -> DataFrame:
     for row in compared.groupBy("status").count().orderBy("status").collect():
         logging.getLogger(__name__).info("%s: %d video days", row["status"], row["count"])
     return compared
+
+
+def _tagged_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots behind the videos, while they still have their tags."""
+    return S.drop_zero_rows(V.complete_rows(raw_snapshots(spark, folder)), "view_count")
+
+
+def title_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Views gained per day before and after each change of a video's title."""
+    return H.title_change_effect(clean_from(spark, folder))
+
+
+def category_trending_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long videos stay listed, by category, allowing for those still listed at the end."""
+    return H.category_trending_survival(stored_videos(spark, folder))
+
+
+def broken_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending days that list far fewer or more videos than the same weekday around them."""
+    return Q.broken_delivery_days(clean_from(spark, folder))
+
+
+def tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that at least three videos carry together, and their lift over chance."""
+    return TO.tag_pairs(stored_videos(spark, folder), _tagged_snapshots(spark, folder))
+
+
+def topic_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels and tags closest to the topic of cricket."""
+    return TO.topic_leaders(stored_videos(spark, folder), _tagged_snapshots(spark, folder), {"cricket"})
+
+
+# --- summaries that are stored and then asked ------------------------------------------
+
+
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    path = _run_folder(spark, name)
+    write_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the totals of every choice of trending year, category and language, and reads them back."""
+    return _written(spark, C.dashboard_cube(stored_videos(spark, folder)), "dashboard-cube")
+
+
+def approx_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a summary of each month's channels and compares every two months by them."""
+    return SU.channel_overlap(_written(spark, SU.monthly_channels(stored_videos(spark, folder)), "monthly-channels"))
+
+
+def approx_rolling_view_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a summary of each day's views and merges them into quartiles over 28 days."""
+    return SU.rolling_view_quartiles(_written(spark, SU.daily_views(stored_videos(spark, folder)), "daily-views"))

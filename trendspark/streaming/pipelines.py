@@ -22,7 +22,7 @@ from ..functions.timestamps import utc_date
 from ..plans.quality import count_copies, quarantine_reason, split_copies
 from ..plans.store import VideoStore
 from ..plans.videos import complete_rows, finish_cleaning
-from ..schemas import KEPT_SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from ..schemas import KEPT_SNAPSHOT_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from ..sources.sinks import write_table
 
 BATCH_COLUMN = "batch_id"
@@ -37,13 +37,30 @@ def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
+#: Keeps what streams remember in RocksDB on the executors' disks, within a fixed share of their memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
 def _start(df: DataFrame, fn, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Start a stream whose state may grow beyond memory; other streams of the session keep their own settings."""
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if trigger in (None, "available_now"):
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in DISK_STATE}
+    try:
+        for key, value in DISK_STATE.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -132,6 +149,38 @@ def daily_trending(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- archive ------------------------------------------------------------------------------
+
+
+def start_archive(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Add each distinct raw row to the archive under `root` once, however often and late it is sent again.
+
+    The stream remembers a digest of every row, not the row. Rows are equal if all
+    columns are: null differs from empty text, and text is compared exactly.
+    """
+    rows = snapshot_stream(spark, source, max_files_per_trigger)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*SNAPSHOT_COLUMNS)), 256))
+    once = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, _batch_path(root, "snapshots", batch_id))
+
+    return _start(once, add, checkpoint, trigger)
+
+
+def archived_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw row archived so far."""
+    path = f"{root.rstrip('/')}/snapshots"
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 # --- quarantine --------------------------------------------------------------------------
 
 
