@@ -17,7 +17,8 @@ the order, which shows the slice where the words run out; only the documents of
 that slice are put in order. The same is done again with the words still missing
 and the documents that fit, as long as it takes several to fill the gap; then the
 longest that fits is taken. Each step at least halves the gap. When none fits, one
-that is too long may still bring the source closer to its target.
+that is too long may still bring the source closer to its target. What is missing
+or too much in the end is made up for by counting only a part of one document.
 """
 
 from __future__ import annotations
@@ -71,9 +72,9 @@ def source_targets(
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def _uniform(key: str, seed: int) -> Column:
-    """A fixed number strictly between 0 and 1 for each key."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 12) + 0.5) / float(2**52)
+def _uniform(doc_id: str, text: str, seed: int) -> Column:
+    """A fixed number strictly between 0 and 1 for each id and text."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 12) + 0.5) / float(2**52)
 
 
 def _pareto_order(u: Column, part: Column, odds_factor: Column) -> Column:
@@ -89,9 +90,14 @@ def _taken(at: Column, size: Column, stretches: Column, extra: Column) -> Column
     )
 
 
+def _reached() -> Column:
+    """How far a source's order has been gone through."""
+    return F.coalesce(F.try_element_at("stretches", F.lit(-1))["stop"], F.lit(-1.0))
+
+
 def _gone_through(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
     """The cuts with one more stretch for each source that lacks several documents: up to the first that is too much."""
-    after = F.coalesce(F.try_element_at("stretches", F.lit(-1))["stop"], F.lit(-1.0))
+    after = _reached()
     fitting = (
         ranked.join(F.broadcast(cuts.where("several")), F.col("of").eqNullSafe(F.col("cut_of")))
         .where((F.col("at") > after) & (F.col("size") <= F.col("missing")))
@@ -146,23 +152,28 @@ def mix_sources(
     seed: int = 1,
     into: str = "mix",
 ) -> DataFrame:
-    """All columns of the documents, plus `mix` (or the name given): size, source_size, target, copies.
+    """All columns of the documents, plus `mix` (or the name given): size, source_size, target, copies, words.
 
-    `copies` is how many times the mix holds the document. Only whole documents
-    are taken; in the end no document is left out that would bring its source
-    closer to the target.
+    `copies` is how many times the mix holds the document as a whole; no document is
+    left out that would bring its source closer to the target. `words` are the words
+    taken, repeats counted: `size * copies`, but for one document of each source, of
+    which so many count that the source meets its target.
 
     preference: column of factors above 0 that scale a document's inclusion odds.
-    Null text has no words, a null source is a source of its own, documents of one
-    id and length share one fate, and an empty table gives an empty mix.
+    Null text has no words, a null source is a source of its own, and an empty table
+    gives an empty mix. Ids may be missing or repeated; rows with the same id and the
+    same text are taken or left together, and share the words of a part evenly.
     """
     base = docs.select(
-        F.col(doc_id).alias("id"),
+        _uniform(doc_id, text, seed).alias("u"),
         F.col(source).alias("source"),
         word_count(text).alias("size"),
         (F.col(preference).cast("double") if preference else F.lit(1.0)).alias("preference"),
     )
-    sized = stored(base.withColumn("u", _uniform("id", seed)), "mix-sizes")
+    # Rows that agree in id and text can't be told apart, so they are one unit of the sample.
+    one = ["source", "u", "size", "preference"]
+    units = base.groupBy(*one).agg(F.count("*").alias("twins"))
+    sized = stored(units.withColumn("size", F.col("size") * F.col("twins")), "mix-sizes")
     targets = stored(source_targets(sized, weights, share, most), "mix-targets")
     expected = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     plan = targets.select(
@@ -210,9 +221,10 @@ def mix_sources(
                     "at",
                     "size",
                 )
-            ).alias("best")
+            ).alias("best"),
+            F.max((F.col("at") > _reached()) & (F.col("size") <= F.col("missing"))).alias("more_to_come"),
         )
-        several = F.col("missing") > 2 * F.col("best.size")
+        several = (F.col("missing") > 2 * F.col("best.size")) & F.col("more_to_come")
         same = F.col("best").isNull() | several
         cuts = stored(
             cuts.join(best, F.col("cut_of").eqNullSafe(F.col("best_of")), "left").select(
@@ -227,23 +239,43 @@ def mix_sources(
             "mix-cuts",
         )
 
+    # What a source still lacks is a part of its shortest document left out; what it has too much goes from the last taken.
+    left_out = ranked.join(F.broadcast(cuts.where("missing > 0")), F.col("of").eqNullSafe(F.col("cut_of"))).where(
+        ~_taken(F.col("at"), F.col("size"), F.col("stretches"), F.col("extra"))
+    )
+    shortest = left_out.groupBy(F.col("of").alias("part_of")).agg(F.min(F.struct("size", "at")).alias("shortest"))
+    last = F.try_element_at("extra", F.lit(-1))
+    of_last = F.struct(last["at"].alias("at"), last["size"].alias("size"), (last["size"] + F.col("missing")).alias("words"))
+    of_shortest = F.struct("shortest.at", "shortest.size", F.col("missing").alias("words"))
+    partly = F.when(F.col("missing") < 0, of_last).when(F.col("shortest").isNotNull(), of_shortest)
+    cuts = cuts.join(shortest, F.col("cut_of").eqNullSafe(F.col("part_of")), "left").withColumn("partly", partly)
     rules = plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
-        F.struct("of", "source_size", "target", "whole", "part", "stretches", "extra").alias("_rule")
+        F.struct("of", "source_size", "target", "whole", "part", "stretches", "extra", "partly").alias("_rule")
     )
     # One row per source, written so that its size is known: Spark then spares the texts a shuffle.
     rules = stored(rules, "mix-rules")
+    # Only units of several rows are joined to the documents, which are none where ids are unique.
+    twins = stored(sized.where("twins > 1").select(F.col("u").alias("_u"), F.col("source").alias("_of"), "twins").distinct(), "mix-twins")
+    placed = docs.join(rules, F.col(source).eqNullSafe(F.col("_rule.of")))
+    placed = placed.join(
+        twins.select("_u", "_of", F.col("twins").alias("_twins")),
+        (_uniform(doc_id, text, seed) == F.col("_u")) & docs[source].eqNullSafe(F.col("_of")),
+        "left",
+    )
+    size, twins_here = word_count(text), F.coalesce("_twins", F.lit(1))
     factor = F.col(preference).cast("double") if preference else F.lit(1.0)
-    at = _pareto_order(_uniform(doc_id, seed), F.col("_rule.part"), factor)
+    at = _pareto_order(_uniform(doc_id, text, seed), F.col("_rule.part"), factor)
     taken = (F.col("_rule.part") > 0) & (
-        (word_count(text) == 0) | _taken(at, word_count(text), F.col("_rule.stretches"), F.col("_rule.extra"))
+        (size == 0) | _taken(at, size * twins_here, F.col("_rule.stretches"), F.col("_rule.extra"))
     )
-    copies = F.col("_rule.whole") + F.when(taken, 1).otherwise(0)
+    partly = F.col("_rule.partly")
+    in_part = (at == partly["at"]) & (size * twins_here == partly["size"]) & (size > 0)
+    counted = F.when(in_part, F.round(partly["words"] / twins_here)).when(taken, size).otherwise(0)
     mix = F.struct(
-        word_count(text).alias("size"),
+        size.alias("size"),
         F.col("_rule.source_size").alias("source_size"),
         F.col("_rule.target").alias("target"),
-        copies.cast("long").alias("copies"),
-    )
-    return docs.join(rules, F.col(source).eqNullSafe(F.col("_rule.of"))).select(
-        *[docs[c] for c in docs.columns if c != into], mix.alias(into)
+        (F.col("_rule.whole") + F.when(taken, 1).otherwise(0)).cast("long").alias("copies"),
+        (F.col("_rule.whole") * size + counted).cast("long").alias("words"),
     )
+    return placed.select(*[docs[c] for c in docs.columns if c != into], mix.alias(into))

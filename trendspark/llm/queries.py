@@ -115,7 +115,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "mix.size",
         "mix.source_size",
         "mix.target",
-        (F.col("mix.size") * F.col("mix.copies")).alias("taken"),
+        F.col("mix.words").alias("taken"),
     )
 
 
