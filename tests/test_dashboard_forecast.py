@@ -8,7 +8,7 @@ import os
 import pytest
 
 from trendspark import queries as q
-from trendspark.plans.forecast import forecast_peak_views
+from trendspark.plans.forecast import estimate_hidden_dislikes, forecast_peak_views
 from trendspark.plans.inputs import stored_videos
 from trendspark.plans.jobs import run_build_videos
 from trendspark.plans.dashboard import DATASETS, refresh_dashboard
@@ -72,6 +72,32 @@ def test_forecast_looks_at_the_first_day_only(spark):
     assert collect(forecast_peak_views(clean_snapshots(alone), build_videos(alone, doc))) == [("new", 1000, 1000.0, 1000)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_estimated_dislikes_beat_the_median(spark, folder):
+    v = stored_videos(spark, sf(folder))
+    since = "timestamp'2021-07-01 00:00:00'"
+    found = q.estimate_hidden_dislikes(spark, sf(folder)).cache()
+    assert found.count() == v.where(f"first_trending_date >= {since}").count()
+    assert found.where("estimated_dislikes is null or estimated_dislikes <= 0").count() == 0
+    median = v.where(f"last_trending_date < {since} and dislikes > 0").selectExpr("median(dislikes)").first()[0]
+    model, plain = found.where("reported_dislikes > 0").selectExpr(
+        "avg(abs(ln(estimated_dislikes) - ln(reported_dislikes)))", f"avg(abs(ln({median}) - ln(reported_dislikes)))"
+    ).first()
+    assert model <= 0.6 * plain
+
+
+def test_own_dislikes_do_not_count(spark):
+    doc = category_doc(spark, [("1", "A")])
+    past = [row(f"old{i}", "2021-02-01", 1000, dislikes=20) for i in range(3)]
+    days = ["2021-07-01", "2021-12-01"]
+    for dislikes in (0, 500):
+        new = [row(day, day, 300, dislikes=dislikes) for day in days]
+        got = collect(estimate_hidden_dislikes(build_videos(snapshots(spark, [*past, *new]), doc)))
+        assert sorted(got) == [(days[0], pytest.approx(6.0), dislikes), (days[1], pytest.approx(6.0), None)]
+    alone = collect(estimate_hidden_dislikes(build_videos(snapshots(spark, [row("new", days[0], 300)]), doc)))
+    assert alone == [("new", None, 0)]
+
+
 def test_build_reads_compressed_and_single_files_and_keeps_the_target_on_errors(spark, tmp_folder):
     def line(video):
         r = row(video, "2023-02-01", 5)

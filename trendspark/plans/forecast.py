@@ -1,4 +1,4 @@
-"""Forecasting the peak views of videos from their first day on the trending list.
+"""Forecasting the peak views of videos from their first day on the trending list, and estimating hidden dislikes.
 
 How far a video still climbs depends on how many views it starts with: small
 ones grow manyfold, large ones hardly. The model is the median growth of past
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import instant_literal, utc_date
+from .videos import DISLIKE_CUTOFF_TEXT
 
 #: Videos that first trended before this are learned from; the later ones are forecast.
 FORECAST_FROM = "2024-01-01T00:00:00Z"
@@ -56,3 +57,30 @@ def forecast_peak_views(k: DataFrame, v: DataFrame, since: str = FORECAST_FROM)
     return videos.where(is_new).select(
         "video_id", "first_day_views", (F.col("first_day_views") * F.exp(expected)).alias("predicted_views"), "peak_views"
     )
+
+
+#: Videos listed before this day only are learned from: their dislikes were all published.
+DISLIKES_LEARNED_UNTIL = "2021-07-01T00:00:00Z"
+#: A category with fewer past videos is estimated by the median of all.
+LEAST_CATEGORY_VIDEOS = 100
+
+
+def estimate_hidden_dislikes(v: DataFrame, since: str = DISLIKES_LEARNED_UNTIL) -> DataFrame:
+    """Estimated dislikes of the videos that first trended at or after `since`, next to those still published.
+
+    Dislikes follow views: the estimate is a video's views times the median dislikes per
+    view of earlier videos of its category. `reported_dislikes` is null for videos listed
+    after dislike counts stopped being published. Without any earlier video with
+    dislikes there is no estimate (null).
+    """
+    past = v.where((F.col("last_trending_date") < instant_literal(since)) & (F.col("dislikes") > 0))
+    rate = F.percentile_approx(F.col("dislikes") / F.col("view_count"), 0.5)
+    rates = past.groupBy("category_name").agg(rate.alias("rate"), F.count("*").alias("learned_from"))
+    rates = rates.where(F.col("learned_from") >= LEAST_CATEGORY_VIDEOS).select("category_name", "rate")
+    usual = past.agg(rate).first()[0]
+    published = F.col("last_trending_date") < instant_literal(DISLIKE_CUTOFF_TEXT)
+    return v.where(F.col("first_trending_date") >= instant_literal(since)).join(rates, "category_name", "left").select(
+        "video_id",
+        (F.col("view_count") * F.coalesce("rate", F.lit(usual).cast("double"))).alias("estimated_dislikes"),
+        F.when(published, F.col("dislikes")).alias("reported_dislikes"),
+    )

@@ -439,6 +439,11 @@ def forecast_peak_views(spark: SparkSession, folder: str) -> DataFrame:
     return FC.forecast_peak_views(clean_from(spark, folder), stored_videos(spark, folder))
 
 
+def estimate_hidden_dislikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated dislikes of videos that trended around and after the end of published counts."""
+    return FC.estimate_hidden_dislikes(stored_videos(spark, folder))
+
+
 def language_model_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Videos with keyword-rule and learned language labels (Unknown ones backfilled)."""
     return _backfill(video_texts(raw_snapshots(spark, folder)))
