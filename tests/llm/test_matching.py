@@ -36,8 +36,8 @@ def some_texts(n=60, words=80, seed=3):
     return [*out, out[0], None, "", "one", "same " * 60, "  \t\n"]
 
 
-@pytest.mark.parametrize("crowded", [repeats.CROWDED, 5, 0])
-def test_repeats_match_a_count_of_all_windows(spark, crowded):
+@pytest.mark.parametrize("places", [repeats.ANCHOR_PLACES, 5, 0])
+def test_repeats_match_a_count_of_all_windows(spark, places):
     texts = some_texts()
     split = [(t or "").encode().split() for t in texts]
     counts = {}
@@ -45,7 +45,7 @@ def test_repeats_match_a_count_of_all_windows(spark, crowded):
         for i in range(len(words) - 11):
             key = tuple(words[i : i + 12])
             counts[key] = counts.get(key, 0) + 1
-    found = {r["doc_id"]: r for r in repeats.drop_repeats(documents(spark, texts), window=12, crowded=crowded).collect()}
+    found = {r["doc_id"]: r for r in repeats.drop_repeats(documents(spark, texts), window=12, anchor_places=places).collect()}
     for i, words in enumerate(split):
         gone = {j + k for j in range(len(words) - 11) if counts[tuple(words[j : j + 12])] > 1 for k in range(12)}
         kept = b" ".join(w for j, w in enumerate(words) if j not in gone)

@@ -6,51 +6,66 @@ too. The corpus is never compared pair by pair, nor are all its runs counted:
 1. Every window is represented by an anchor, the least hash among the short
    phrases in it. Equal windows have equal anchors, and neighbouring windows mostly
    share theirs, so there are few. Windows whose anchor occurs once are settled.
+   A phrase that very many places share makes a poor anchor: windows under it get
+   another one from longer phrases, and in the end from all of their words.
 2. The others are cut out of their documents, with equal pieces counted as one,
    and dealt out by anchor. All places where a window can repeat meet in one shard.
-3. A shard confirms which windows repeat, compiles the passages they form into an
-   Aho-Corasick automaton over words, and streams its pieces through it. That
-   locates every occurrence of every passage.
+3. A shard confirms each recurring passage once, at the first place that has it, and
+   compiles the passages into an Aho-Corasick automaton over words. The automaton
+   then finds every occurrence in the shard's pieces.
 4. What was located is marked in the documents, and their other words are kept.
-
-A phrase that very many documents share may be the anchor of more pieces than one
-task can hold. The windows of such pieces are counted by their own hashes instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from functools import reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
 
 WINDOW = 35
-PHRASE = 8
+#: Words of the phrases that anchors are chosen from, and of those used where an anchor is shared too widely.
+PHRASE, LONG_PHRASE = 8, 20
 #: Most words that go into one automaton, unless a single anchor has more.
 AUTOMATON_WORDS = 500_000
-#: An anchor that occurs more often has its windows counted one by one, not in one automaton.
-CROWDED = 20_000
-#: Hashes of words that a task remembers.
-REMEMBERED = 1_000_000
+#: Windows under an anchor with more places than this are given anchors from longer phrases.
+ANCHOR_PLACES = 20_000
+#: Bytes of text whose windows are worked out together.
+BATCH_BYTES = 1 << 20
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Characters from here on stand for words in an automaton; the one before them separates pieces.
+FIRST_CHARACTER = 0xE000
 
 
-class WordHashes(dict):
-    """Hashes of words, each computed once."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, one after another, and how many words each text has.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+    A word's bytes are added up, each times a power that grows along the line; dividing
+    by the power where the word starts gives equal words equal hashes wherever they stand.
+    """
+    line = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    space = (line == 0x20) | ((line >= 0x09) & (line <= 0x0D))
+    edges = np.flatnonzero(np.diff(space, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    powers = np.full(len(line) + 1, MULTIPLIER)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((line + np.uint64(1)) * powers[:-1])])
+    inverse = np.full(len(line) + 1, np.uint64(pow(int(MULTIPLIER), -1, 1 << 64)))
+    inverse[0] = 1
+    hashes = (sums[ends] - sums[starts]) * np.cumprod(inverse)[starts]
+    hashes ^= hashes >> np.uint64(32)
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return hashes * MULTIPLIER, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
 def rolled(values: np.ndarray, size: int) -> np.ndarray:
@@ -63,83 +78,120 @@ def rolled(values: np.ndarray, size: int) -> np.ndarray:
     return total * MULTIPLIER
 
 
-def anchor_runs(words: list[bytes], hashes: WordHashes, window: int = WINDOW) -> list[tuple[int, int, int, int]]:
-    """Runs of windows with one anchor: the anchor, the first and last window, and how often it occurs there."""
+def anchor_runs(texts: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor, for many texts at once.
+
+    Five columns: the text's number, the anchor, the first and last window, and how
+    often the anchor's phrase occurs there.
+    """
+    words, sizes = word_hashes(texts)
     if len(words) < window:
-        return []
-    phrase = min(PHRASE, window)
-    grams = rolled(np.fromiter((hashes[w] for w in words), dtype=np.uint64, count=len(words)), phrase)
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    grams = rolled(words, phrase)
     least, span, wanted = grams, 1, window - phrase + 1
     while span < wanted:
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    ends = np.append(starts[1:], len(least)) - 1
-    anchors = least[starts]
-    if len(np.unique(grams)) == len(grams):
-        times = np.ones(len(starts), dtype=int)
-    else:
-        times = [
-            int((grams[a : b + wanted] == anchor).sum()) for a, b, anchor in zip(starts, ends, anchors, strict=True)
-        ]
-    return list(zip(anchors.astype(np.int64).tolist(), starts.tolist(), ends.tolist(), map(int, times), strict=True))
-
-
-def stretches(marked: np.ndarray) -> Iterator[tuple[int, int]]:
+    ends = np.cumsum(sizes)
+    text = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
+    at = np.flatnonzero(np.arange(len(least)) + window <= ends[text])
+    if not len(at):
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    text, least = text[at], least[at]
+    new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])]))
+    first, last = at[new], at[np.append(new[1:], len(at)) - 1]
+    anchors, of = least[new], text[new]
+    # Places of each phrase lie together, in order, so that two searches count those within a run.
+    kinds, kind = np.unique(grams, return_inverse=True)
+    places = np.sort(kind * len(grams) + np.arange(len(grams)))
+    start = np.searchsorted(kinds, anchors) * len(grams)
+    times = np.searchsorted(places, start + last + wanted) - np.searchsorted(places, start + first)
+    before = (ends - sizes)[of]
+    return of, anchors.astype(np.int64), first - before, last - before, times
+
+
+def stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last position of each run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]])))
-    yield from zip(edges[::2].tolist(), (edges[1::2] - 1).tolist(), strict=True)
+    return edges[::2], edges[1::2] - 1
 
 
-def repeated_words(pieces: list[list[bytes]], times: list[int], window: int = WINDOW) -> list[list[tuple[int, int]]]:
-    """Per piece, the stretches of words covered by windows that start at more than one place in all pieces.
+def recurring_passages(line: np.ndarray, inside: np.ndarray, times: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
+    """Where each recurring passage stands first in a line of words, as its first and last word.
 
-    times: how often each piece occurs. All occurrences of a window must be among the pieces.
+    inside: places where a window may start; times: how often the text at each counts. A
+    passage goes on from one recurring window to the next as long as both always stand
+    together, so that it occurs as a whole wherever any of its windows does.
     """
-    numbers: dict[bytes, int] = {}
-    coded = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in piece], dtype=np.uint64) for piece in pieces]
-    windows = [rolled(c * MULTIPLIER, window) for c in coded]
-    sizes = [len(w) for w in windows]
-    _, which = np.unique(np.concatenate(windows), return_inverse=True)
-    counts = np.bincount(which, np.repeat(times, sizes))
-    repeats = np.split(counts[which] > 1, np.cumsum(sizes)[:-1])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    # A piece that holds a repeated passage holds its windows, so the others need no search.
-    keys = [tuple(c.tolist()) if marked.any() else () for c, marked in zip(coded, repeats, strict=True)]
-    for key, marked in zip(keys, repeats, strict=True):
-        for first, last in stretches(marked):
-            passage = key[first : last + window]
-            automaton.add_word(passage, len(passage))
+    _, first, window_of, places = np.unique(
+        rolled(line * MULTIPLIER, window)[inside], return_index=True, return_inverse=True, return_counts=True
+    )
+    recurs = np.bincount(window_of, times) > 1
+    # The window after each place, or -1 where another piece begins.
+    follows = np.where(np.diff(inside, append=-1) == 1, np.append(window_of[1:], -1), -1)
+    in_order = np.argsort(window_of, kind="stable")
+    starts = np.cumsum(places) - places
+    least, most = (extreme.reduceat(follows[in_order], starts) for extreme in (np.minimum, np.maximum))
+    together = (least == most) & (least >= 0) & recurs
+    together &= places == places[least]
+    begins = np.sort(first[recurs])
+    goes_on = together[window_of[begins]] & (np.diff(begins, append=-1) == 1)
+    last = np.flatnonzero(~goes_on)
+    for i, j in zip(np.concatenate([[0], last[:-1] + 1]), last):
+        yield int(inside[begins[i]]), int(inside[begins[j]]) + window - 1
+
+
+def repeated_words(pieces: list[list[bytes]], times: list[int], window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """The stretches of words covered by windows that start at more than one place in all pieces.
+
+    Three columns: the piece's number, and the first and last word in it. times: how often
+    each piece occurs. All occurrences of a window must be among the pieces.
+    """
+    numbers = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(pieces)), 1)}
+    sizes = np.array([len(piece) + 1 for piece in pieces])
+    line = np.zeros(sizes.sum(), np.uint64)  # 0 comes after each piece
+    ends = np.cumsum(sizes)
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(pieces)), np.uint64, len(line) - len(pieces))
+    line[np.delete(np.arange(len(line)), ends - 1)] = words
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    inside = np.flatnonzero(np.arange(len(line)) + window < ends[piece])
+    if FIRST_CHARACTER + len(numbers) <= 0x10FFFF:
+        # A word is one character, which the automaton reads fastest.
+        text = (line + FIRST_CHARACTER - 1).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
+    else:
+        text = tuple(line.tolist())
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    if len(inside):
+        for first, last in recurring_passages(line, inside, np.asarray(times)[piece[inside]], window):
+            automaton.add_word(text[first : last + 1], last + 1 - first)
     if not len(automaton):
-        return [[] for _ in pieces]
+        return tuple(np.zeros(0, np.int64) for _ in range(3))
     automaton.make_automaton()
-    located = []
-    for key in keys:
-        covered = np.zeros(len(key) + 1, dtype=int)
-        for end, length in automaton.iter(key):
-            covered[end - length + 1] += 1
-            covered[end + 1] -= 1
-        located.append(list(stretches(np.cumsum(covered[:-1]) > 0)))
-    return located
+    found = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
+    covered = np.bincount(found[:, 0] - found[:, 1] + 1, minlength=len(line) + 1)[: len(line) + 1]
+    covered = np.cumsum(covered - np.bincount(found[:, 0] + 1, minlength=len(line) + 1))
+    # Stretches of neighbouring pieces are kept apart by the 0 between them.
+    first, last = stretches(covered[:-1] > 0)
+    of = piece[first]
+    before = (ends - sizes)[of]
+    return of, first - before, last - before
 
 
-def _locate(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """For the distinct pieces of a shard, sorted by anchor: the stretches of words that repeat."""
     waiting: list[tuple[int, bytes, int]] = []
 
-    def settle(rows: list[tuple[int, bytes, int]]) -> pd.DataFrame:
-        found = repeated_words([piece.split() for _, piece, _ in rows], [n for _, _, n in rows], window)
-        out = [
-            (anchor, piece, first, last)
-            for (anchor, piece, _), spans in zip(rows, found, strict=True)
-            for first, last in spans
-        ]
-        return pd.DataFrame(out, columns=["anchor", "piece", "first", "last"])
+    def settle(rows: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
+        of, first, last = repeated_words([piece.split() for _, piece, _ in rows], [n for _, _, n in rows], window)
+        anchors, pieces = pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())
+        columns = [anchors.take(pa.array(of)), pieces.take(pa.array(of)), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "first", "last"])
 
     size = 0
     for batch in batches:
-        for row in zip(batch["anchor"], batch["piece"], batch["times"], strict=True):
+        for row in zip(*(batch.column(name).to_pylist() for name in ("anchor", "piece", "times")), strict=True):
             if size > AUTOMATON_WORDS and row[0] != waiting[-1][0]:
                 yield settle(waiting)
                 waiting, size = [], 0
@@ -149,22 +201,39 @@ def _locate(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFra
         yield settle(waiting)
 
 
-def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """Like `_locate`, for pieces (anchor, piece, times) in any order and number: their repeated windows."""
-
-    @F.pandas_udf("array<long>")
-    def windows(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        coded = [np.array([hashes[w] for w in t.split()], dtype=np.uint64) for t in texts]
-        return pd.Series([rolled(c, window).astype(np.int64) for c in coded])
-
-    places = pieces.select("anchor", F.xxhash64("piece").alias("piece"), "times", F.posexplode(windows("piece")).alias("first", "run"))
-    repeated = places.groupBy("run").agg(F.sum("times").alias("all")).where(F.col("all") > 1).select("run")
-    return places.join(repeated, "run").select("anchor", "piece", "first", (F.col("first") + window - 1).alias("last"))
+def _find_runs(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one anchor, for texts or, where there is a column `within`, for given runs of their windows."""
+    for batch in batches:
+        texts, within = batch.column("text"), "within" in batch.schema.names and batch.column("within")
+        parts, owners, starts, size = [], [], [], 0
+
+        def found() -> pa.RecordBatch:
+            of, anchor, first, last, times = anchor_runs(parts, window, phrase)
+            row, start = np.array(owners, np.int64)[of], np.array(starts, np.int64)[of]
+            keys = [batch.column(name).take(pa.array(row)) for name in ("owner", "version")]
+            runs = [pa.array(anchor), *[pa.array(c, pa.int32()) for c in (first + start, last + start, times)]]
+            return pa.RecordBatch.from_arrays([*keys, *runs], ["owner", "version", "anchor", "first", "last", "times"])
+
+        for i, text in enumerate(texts):
+            text = text.as_py() or b""
+            if within:
+                words, runs = text.split(), within[i].as_py()
+                parts += [b" ".join(words[run["first"] : run["last"] + window]) for run in runs]
+                starts += [run["first"] for run in runs]
+            else:
+                parts.append(text)
+                starts.append(0)
+            owners += [i] * (len(parts) - len(owners))
+            size += len(text)
+            if size >= BATCH_BYTES:
+                yield found()
+                parts, owners, starts, size = [], [], [], 0
+        if parts:
+            yield found()
 
 
 def drop_repeats(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, crowded: int = CROWDED
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, anchor_places: int = ANCHOR_PLACES
 ) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, and `kept`, its remaining words joined by spaces.
 
@@ -177,18 +246,24 @@ def drop_repeats(
     rows = rows.withColumn("owner", F.xxhash64("id")).withColumn("version", F.xxhash64("text"))
     key = ["owner", "version"]
 
-    @F.pandas_udf("array<struct<anchor:long,first:int,last:int,times:int>>")
-    def runs(texts: pd.Series) -> pd.Series:
-        hashes, names = WordHashes(), ("anchor", "first", "last", "times")
-        return pd.Series(
-            [[dict(zip(names, r, strict=True)) for r in anchor_runs(t.split() if t else [], hashes, window)] for t in texts]
-        )
-
-    places = stored(rows.select(*key, F.explode(runs("text")).alias("run")).select(*key, "run.*"), "anchors")
-    common = places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1)
-    common = common.select("anchor", (F.col("all") > crowded).alias("crowded"))
-    open_runs = places.join(common, "anchor").groupBy(key).agg(
-        F.collect_set(F.struct("anchor", "first", "last", "crowded")).alias("runs")
+    def runs_of(texts: DataFrame, phrase: int) -> DataFrame:
+        schema = "owner long, version long, anchor long, first int, last int, times int"
+        return stored(texts.mapInArrow(lambda batches: _find_runs(batches, window, phrase), schema), "anchors")
+
+    phrases = sorted({min(phrase, window) for phrase in (PHRASE, LONG_PHRASE, window)})
+    texts, open_places = rows.select(*key, "text"), []
+    for phrase in phrases:
+        places = runs_of(texts, phrase)
+        common = stored(places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1), "common")
+        shared = common.where(F.col("all") > anchor_places)
+        if phrase == window or shared.isEmpty():
+            open_places.append(places.join(common, "anchor"))
+            break
+        open_places.append(places.join(common.where(F.col("all") <= anchor_places), "anchor"))
+        under = places.join(shared, "anchor").groupBy(key).agg(F.collect_set(F.struct("first", "last")).alias("within"))
+        texts = rows.select(*key, "text").join(under, key).dropDuplicates(key)
+    open_runs = reduce(DataFrame.unionByName, open_places).groupBy(key).agg(
+        F.collect_set(F.struct("anchor", "first", "last")).alias("runs")
     )
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept:binary>")
@@ -220,22 +295,14 @@ def drop_repeats(
 
     pieces = open_documents.select(*key, F.explode(cut("text", "runs")).alias("cut")).select(*key, "cut.*")
 
-    def distinct_pieces(of_crowded: bool) -> DataFrame:
-        wanted = open_documents.select("text", F.filter("runs", lambda r: r["crowded"] == of_crowded).alias("runs"))
-        cuts = wanted.where(F.size("runs") > 0).select(F.explode(cut("text", "runs")).alias("cut"))
-        return cuts.groupBy("cut.anchor", "cut.piece").agg(F.count("*").alias("times"))
-
-    by_automaton = (
-        distinct_pieces(False)
+    located = (
+        open_documents.select(F.explode(cut("text", "runs")).alias("cut"))
+        .groupBy("cut.anchor", "cut.piece")
+        .agg(F.count("*").alias("times"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(lambda batches: _locate(batches, window), "anchor long, piece binary, first int, last int")
-        .withColumn("piece", F.xxhash64("piece"))
-    )
-    by_count = _count_windows(stored(distinct_pieces(True), "crowded-pieces"), window)
-    located = (
-        by_automaton.unionByName(by_count)
-        .groupBy("anchor", "piece")
+        .mapInArrow(lambda batches: _locate(batches, window), "anchor long, piece binary, first int, last int")
+        .groupBy("anchor", F.xxhash64("piece").alias("piece"))
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
     gone = (
