@@ -19,7 +19,6 @@ too. The corpus is never compared pair by pair, nor are all its runs counted:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain
 
 import ahocorasick
@@ -201,35 +200,74 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         yield settle(waiting)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor, for texts or, where there is a column `within`, for given runs of their windows."""
+def _find_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one anchor in each text."""
     for batch in batches:
-        texts, within = batch.column("text"), "within" in batch.schema.names and batch.column("within")
-        parts, owners, starts, size = [], [], [], 0
-
-        def found() -> pa.RecordBatch:
-            of, anchor, first, last, times = anchor_runs(parts, window, phrase)
-            row, start = np.array(owners, np.int64)[of], np.array(starts, np.int64)[of]
-            keys = [batch.column(name).take(pa.array(row)) for name in ("owner", "version")]
-            runs = [pa.array(anchor), *[pa.array(c, pa.int32()) for c in (first + start, last + start, times)]]
-            return pa.RecordBatch.from_arrays([*keys, *runs], ["owner", "version", "anchor", "first", "last", "times"])
-
-        for i, text in enumerate(texts):
-            text = text.as_py() or b""
-            if within:
-                words, runs = text.split(), within[i].as_py()
-                parts += [b" ".join(words[run["first"] : run["last"] + window]) for run in runs]
-                starts += [run["first"] for run in runs]
-            else:
-                parts.append(text)
-                starts.append(0)
-            owners += [i] * (len(parts) - len(owners))
-            size += len(text)
-            if size >= BATCH_BYTES:
-                yield found()
-                parts, owners, starts, size = [], [], [], 0
-        if parts:
-            yield found()
+        texts = [text.as_py() or b"" for text in batch.column("text")]
+        sizes = np.cumsum([len(text) for text in texts]) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        for start, stop in zip(cuts, cuts[1:]):
+            of, anchor, *places = anchor_runs(texts[start:stop], window, min(PHRASE, window))
+            row = pa.array(of + start)
+            keys = [batch.column(name).take(row) for name in ("owner", "version")]
+            columns = [*keys, pa.array(anchor), *[pa.array(c, pa.int32()) for c in places]]
+            yield pa.RecordBatch.from_arrays(columns, ["owner", "version", "anchor", "first", "last", "times"])
+
+
+def _split_pieces(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iterator[pa.RecordBatch]:
+    """Pieces cut further, at changes of the anchor that longer phrases give their windows."""
+    for batch in batches:
+        pieces = batch.column("piece").to_pylist()
+        of, anchor, first, last, times = anchor_runs(pieces, window, phrase)
+        words = [piece.split() for piece in pieces]
+        parts = [b" ".join(words[i][a : b + window]) for i, a, b in zip(of.tolist(), first.tolist(), last.tolist())]
+        owner, version, weight = (batch.column(name).take(pa.array(of)) for name in ("owner", "version", "times"))
+        places = pa.array(times * weight.to_numpy())
+        columns = [owner, version, pa.array(anchor), pa.array(first, pa.int32()), pa.array(parts, pa.binary()), weight, places]
+        yield pa.RecordBatch.from_arrays(columns, ["owner", "version", "anchor", "start", "piece", "times", "places"])
+
+
+def _located(pieces: DataFrame, located: DataFrame) -> DataFrame:
+    """What was located in distinct pieces (anchor, piece's hash, spans), at all places of these pieces."""
+    places = pieces.select("owner", "version", "anchor", "start", F.xxhash64("piece").alias("piece"))
+    found = places.join(located, ["anchor", "piece"]).select("owner", "version", "start", F.explode("spans").alias("span"))
+    first, last = [(F.col("start") + F.col("span")[end]).alias(end) for end in ("first", "last")]
+    return found.select("owner", "version", first, last)
+
+
+def _spans(found: DataFrame, key: list[str]) -> DataFrame:
+    return found.groupBy(*key).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+
+def _repeats(pieces: DataFrame, window: int) -> DataFrame:
+    """The stretches that repeat in pieces (owner, version, anchor, start, piece, times), each as owner, version, first, last."""
+    located = (
+        pieces.groupBy("anchor", "piece")
+        .agg(F.sum("times").alias("times"))
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(lambda batches: _locate(batches, window), "anchor long, piece binary, first int, last int")
+        .withColumn("piece", F.xxhash64("piece"))
+    )
+    # Stored, so that Spark can split the places of a piece that very many documents hold.
+    return _located(pieces, stored(_spans(located, ["anchor", "piece"]), "located"))
+
+
+def _repeats_under_shared_anchors(pieces: DataFrame, window: int, most: int, phrase: int = LONG_PHRASE) -> DataFrame:
+    """The same for pieces whose anchors are shared too widely for one shard: they are cut and dealt out by longer phrases."""
+    phrase = min(phrase, window)
+    distinct = pieces.groupBy("anchor", "piece").agg(F.sum("times").alias("times"))
+    distinct = distinct.select(F.col("anchor").alias("owner"), F.xxhash64("piece").alias("version"), "piece", "times")
+    schema = "owner long, version long, anchor long, start int, piece binary, times long, places long"
+    parts = stored(distinct.mapInArrow(lambda batches: _split_pieces(batches, window, phrase), schema), "parts")
+    common = parts.groupBy("anchor").agg(F.sum("places").alias("all")).where(F.col("all") > 1)
+    common = stored(common.withColumn("shared", (F.col("all") > most) & F.lit(phrase < window)), "common")
+    parts = parts.join(common, "anchor")
+    found = _repeats(parts.where("not shared"), window)
+    if not common.where("shared").isEmpty():
+        found = found.unionByName(_repeats_under_shared_anchors(parts.where("shared"), window, most, window))
+    spans = _spans(found.withColumnsRenamed({"owner": "anchor", "version": "piece"}), ["anchor", "piece"])
+    return _located(pieces, stored(spans, "located"))
 
 
 def drop_repeats(
@@ -246,24 +284,12 @@ def drop_repeats(
     rows = rows.withColumn("owner", F.xxhash64("id")).withColumn("version", F.xxhash64("text"))
     key = ["owner", "version"]
 
-    def runs_of(texts: DataFrame, phrase: int) -> DataFrame:
-        schema = "owner long, version long, anchor long, first int, last int, times int"
-        return stored(texts.mapInArrow(lambda batches: _find_runs(batches, window, phrase), schema), "anchors")
-
-    phrases = sorted({min(phrase, window) for phrase in (PHRASE, LONG_PHRASE, window)})
-    texts, open_places = rows.select(*key, "text"), []
-    for phrase in phrases:
-        places = runs_of(texts, phrase)
-        common = stored(places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1), "common")
-        shared = common.where(F.col("all") > anchor_places)
-        if phrase == window or shared.isEmpty():
-            open_places.append(places.join(common, "anchor"))
-            break
-        open_places.append(places.join(common.where(F.col("all") <= anchor_places), "anchor"))
-        under = places.join(shared, "anchor").groupBy(key).agg(F.collect_set(F.struct("first", "last")).alias("within"))
-        texts = rows.select(*key, "text").join(under, key).dropDuplicates(key)
-    open_runs = reduce(DataFrame.unionByName, open_places).groupBy(key).agg(
-        F.collect_set(F.struct("anchor", "first", "last")).alias("runs")
+    schema = "owner long, version long, anchor long, first int, last int, times int"
+    places = stored(rows.select(*key, "text").mapInArrow(lambda batches: _find_runs(batches, window), schema), "anchors")
+    common = places.groupBy("anchor").agg(F.sum("times").alias("all")).where(F.col("all") > 1)
+    common = stored(common.select("anchor", (F.col("all") > anchor_places).alias("shared")), "common")
+    open_runs = places.join(common, "anchor").groupBy(key).agg(
+        F.collect_set(F.struct("anchor", "first", "last", "shared")).alias("runs")
     )
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept:binary>")
@@ -293,33 +319,15 @@ def drop_repeats(
             )
         return pd.Series(out)
 
-    pieces = open_documents.select(*key, F.explode(cut("text", "runs")).alias("cut")).select(*key, "cut.*")
+    def pieces(shared: bool) -> DataFrame:
+        wanted = open_documents.withColumn("runs", F.filter("runs", lambda r: r["shared"] == shared)).where(F.size("runs") > 0)
+        cuts = wanted.select(*key, F.explode(cut("text", "runs")).alias("cut"))
+        return cuts.select(*key, "cut.anchor", F.col("cut.first").alias("start"), "cut.piece", F.lit(1).cast("long").alias("times"))
 
-    located = (
-        open_documents.select(F.explode(cut("text", "runs")).alias("cut"))
-        .groupBy("cut.anchor", "cut.piece")
-        .agg(F.count("*").alias("times"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(lambda batches: _locate(batches, window), "anchor long, piece binary, first int, last int")
-        .groupBy("anchor", F.xxhash64("piece").alias("piece"))
-        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    )
-    gone = (
-        pieces.select(*key, "anchor", F.col("first").alias("start"), F.xxhash64("piece").alias("piece"))
-        .join(located, ["anchor", "piece"])
-        .select(
-            *key,
-            F.explode(
-                F.transform(
-                    "spans",
-                    lambda s: F.struct((F.col("start") + s["first"]).alias("first"), (F.col("start") + s["last"]).alias("last")),
-                )
-            ).alias("span"),
-        )
-        .groupBy(key)
-        .agg(F.collect_set("span").alias("spans"))
-    )
+    gone = _repeats(pieces(False), window)
+    if not common.where("shared").isEmpty():
+        gone = gone.unionByName(_repeats_under_shared_anchors(pieces(True), window, anchor_places))
+    gone = _spans(gone, key)
     settled = matched.where("runs is null").select("id", "text", F.lit(None).cast("array<struct<first:int,last:int>>").alias("spans"))
     marked = open_documents.join(gone, key, "left").select("id", "text", "spans")
     return settled.unionByName(marked).select(F.col("id").alias("doc_id"), kept("text", "spans").alias("kept")).select(
