@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendspark.plans.jobs import export_videos_csv, run_build_videos
+from trendspark.plans.store import VideoStore
 from trendspark.plans.videos import build_videos
 from trendspark.schemas import CATEGORY_DOCUMENT_SCHEMA
 from trendspark.sources.files import read_category_json, read_snapshots_csv
-from trendspark.plans.store import VideoStore
 from trendspark.sources.sinks import write_csv, write_table
 from trendspark.sources.tables import read_named_categories, read_named_snapshots
 
@@ -141,6 +141,17 @@ def test_command_line_merge_is_idempotent(spark, tmp_folder, capsys):
     raw = read_named_snapshots(spark, base).unionByName(read_named_snapshots(spark, base, "snapshot_increment"))
     assert first == as_multiset(collect(build_videos(raw, read_named_categories(spark, base))))
     assert capsys.readouterr().out.count("rows in") == 3
+    # The first delivery as a correction takes back what the second one restated on its days.
+    held = ["--held", f"{base}/snapshot_increment.parquet"]
+    main(["correct", "--snapshots", f"{base}/trending_snapshots.parquet", *held, *args])
+    store = VideoStore(spark, f"{tmp_folder}/store")
+    last = read_named_snapshots(spark, base).where("trending_date rlike '^20[0-9-]+T00:00:00Z$'").agg(F.max("trending_date")).first()[0]
+    later = read_named_snapshots(spark, base, "snapshot_increment").where(F.col("trending_date") > last)
+    raw = read_named_snapshots(spark, base).unionByName(later)
+    corrected = as_multiset(collect(store.videos()))
+    assert corrected == as_multiset(collect(build_videos(raw, read_named_categories(spark, base)))) != first
+    main(["restore", "--version", "2", "--store", store.root])
+    assert as_multiset(collect(store.videos())) == first and store.versions() == [1, 2, 3, 4]
 
 
 def test_csv_folder_is_read_whole_compressed_or_not(spark, tmp_folder):

@@ -54,6 +54,15 @@ def _parser() -> argparse.ArgumentParser:
     inputs(m)
     m.add_argument("--store", required=True)
 
+    c = sub.add_parser("correct", help="replace whole trending days of a video store by a corrected delivery")
+    inputs(c)
+    c.add_argument("--store", required=True)
+    c.add_argument("--held", required=True, help="all snapshots received before, in the same format")
+
+    back = sub.add_parser("restore", help="make an earlier version of a video store current again")
+    back.add_argument("--store", required=True)
+    back.add_argument("--version", required=True, type=int)
+
     r = sub.add_parser("refresh", help="merge a snapshot delivery into a video store and rebuild the dashboard datasets")
     inputs(r)
     r.add_argument("--store", required=True)
@@ -74,6 +83,10 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"trendspark {args.command}").getOrCreate()
     explicit = spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions")
+    if args.command == "restore":
+        out = VideoStore(spark, args.store).restore(args.version)
+        print(f"videos: {out.count()} rows in {args.store}")
+        return
     size_for_input(spark, [args.snapshots], explicit=explicit)
     if args.command == "build":
         out = run_build_videos(
@@ -91,6 +104,11 @@ def main(argv: list[str] | None = None) -> None:
         doc = read_categories(spark, args.categories, args.categories_format)
         out = VideoStore(spark, args.store).merge_snapshots(raw, doc)
         print(f"videos: {out.count()} rows in {args.store}")
+    elif args.command == "correct":
+        raw, held = (read_snapshots(spark, path, args.snapshots_format) for path in (args.snapshots, args.held))
+        doc = read_categories(spark, args.categories, args.categories_format)
+        out = VideoStore(spark, args.store).replace_days(held, raw, doc)
+        print(f"videos: {out.count()} rows in {args.store}")
     elif args.command == "refresh":
         raw = read_snapshots(spark, args.snapshots, args.snapshots_format)
         doc = read_categories(spark, args.categories, args.categories_format)

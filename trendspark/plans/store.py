@@ -128,7 +128,9 @@ class VideoStore:
         schema = given.withColumn("part", F.lit("")).schema
         held = self.table.read(latest) if latest.number else self.spark.createDataFrame([], schema)
         fields = [f.name for f in given.schema if f.name != "video_id"]
-        old = held.select("video_id", F.struct(*fields).alias("old"), "part")
+        # Against a small delivery the store is read once and not shuffled.
+        listed = held.join(given.select("video_id"), "video_id", "semi")
+        old = listed.select("video_id", F.struct(*fields).alias("old"), "part")
         pairs = given.select("video_id", F.struct(*fields).alias("new")).join(old, "video_id", "left")
         state = F.struct(*[combine(name).alias(name) for name in fields])
         changed = pairs.select("video_id", "part", "old", state.alias("state")).where(~F.col("old").eqNullSafe(F.col("state")))

@@ -512,12 +512,12 @@ def collapse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def days_to_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: publication instant, first trending day and the UTC calendar days between."""
-    return videos_from(spark, folder).select("video_id", "published_at", "first_trending_date", "days_to_trend")
+    return stored_videos(spark, folder).select("video_id", "published_at", "first_trending_date", "days_to_trend")
 
 
 def days_trending(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: first and last trending day and the inclusive span in days."""
-    return videos_from(spark, folder).select(
+    return stored_videos(spark, folder).select(
         "video_id", "first_trending_date", "last_trending_date", "days_trending"
     )
 
@@ -536,7 +536,7 @@ def join_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_unknown_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: category name with unmatched ids named Unknown Category."""
-    return videos_from(spark, folder).select("video_id", "category_name")
+    return stored_videos(spark, folder).select("video_id", "category_name")
 
 
 def project_videos(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,12 +546,12 @@ def project_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def interaction_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: interactions per 100 views, rounded half up (null for zero views)."""
-    return videos_from(spark, folder).select("video_id", M.interaction_rate().alias("interaction_rate"))
+    return stored_videos(spark, folder).select("video_id", M.interaction_rate().alias("interaction_rate"))
 
 
 def flag_percentage(spark: SparkSession, folder: str) -> DataFrame:
     """Percentages of videos with comments and with ratings disabled."""
-    return videos_from(spark, folder).agg(
+    return stored_videos(spark, folder).agg(
         M.flag_percentage("comments_disabled").alias("comments_disabled_percentage"),
         M.flag_percentage("ratings_disabled").alias("ratings_disabled_percentage"),
     )
@@ -559,7 +559,7 @@ def flag_percentage(spark: SparkSession, folder: str) -> DataFrame:
 
 def rounded_average(spark: SparkSession, folder: str) -> DataFrame:
     """Mean views and mean days to trend over all videos, to two decimals."""
-    return videos_from(spark, folder).agg(
+    return stored_videos(spark, folder).agg(
         M.rounded_average("view_count").alias("average_views"),
         M.rounded_average("days_to_trend").alias("average_days_to_trend"),
     )
@@ -567,7 +567,7 @@ def rounded_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: UTC year of publication and of the first trending day."""
-    return videos_from(spark, folder).select(
+    return stored_videos(spark, folder).select(
         "video_id",
         TS.utc_year("published_at").alias("published_year"),
         TS.utc_year("first_trending_date").alias("trending_year"),
@@ -576,7 +576,7 @@ def extract_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_name(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: full English weekday name of the publication instant in UTC."""
-    return videos_from(spark, folder).select("video_id", TS.weekday_name("published_at").alias("weekday"))
+    return stored_videos(spark, folder).select("video_id", TS.weekday_name("published_at").alias("weekday"))
 
 
 # --- history ---------------------------------------------------------------------------

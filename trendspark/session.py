@@ -52,7 +52,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 # Aim for shuffle partitions of about this many input bytes; adaptive execution
 # coalesces smaller ones after the fact, but cannot split ones that are too big.
 TARGET_PARTITION_BYTES = 512 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -82,6 +81,6 @@ def size_for_input(spark: SparkSession, paths: list[str], explicit: bool = False
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-input_bytes(spark, paths) // TARGET_PARTITION_BYTES)
-    partitions = max(cores, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    partitions = max(cores, wanted)
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return partitions
