@@ -55,3 +55,21 @@ def test_queries_far_from_all_others_still_get_results(spark):
     vectors[::3000] *= -1
     found = search(spark, vectors, 3000)
     assert all(len(results) == 20 for results in found.values()) and recall(vectors, found) == 1
+
+
+def test_what_is_found_does_not_depend_on_the_number_of_vectors(spark):
+    vectors = np.random.default_rng(5).normal(size=(5_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    alone, among_more = search(spark, vectors[:2_500], 50), search(spark, vectors, 50)
+    for query, results in alone.items():
+        # Others may take places, but of the first half the same ones are found, in the same order.
+        again = [v for _, v, _ in among_more[query] if v < 2_500]
+        assert again == [v for _, v, _ in results][: len(again)]
+
+
+@pytest.mark.parametrize("n", [200, 2_000])
+def test_recall_in_small_tables(spark, n):
+    rng = np.random.default_rng(n)
+    vectors = rng.normal(size=(n, 64)) + rng.normal(size=(n // 20, 64))[rng.integers(n // 20, size=n)]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    assert recall(vectors, search(spark, vectors, 5)) >= 0.9

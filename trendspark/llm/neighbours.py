@@ -13,9 +13,9 @@ largest length, and get one more component that fills each up to length 1; a que
 scaled to length 1, gets a 0 there. The closest directions are then those of the
 largest inner products. Vectors of one length need no such component.
 
-The fewer vectors a band has, the further away are a query's nearest ones, and the
-more axes it looks under. Small bands are compared whole. So is everything, for a
-query that finds fewer results than there are.
+Tables of every size are searched in the same way, so whether a vector is found for a
+query doesn't depend on how many others there are. A query that finds fewer results than
+there are looks under all axes.
 """
 
 from __future__ import annotations
@@ -29,15 +29,13 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-TABLES = 16
-#: The share of all axes that a query looks under in each table, if there are MANY vectors or more.
-PROBES = 1 / 32
-MANY = 50_000
+TABLES = 4
+#: The share of all axes that a query looks under in each table, and the least number of them.
+PROBES = 5 / 16
+LEAST_PROBES = 32
 SEED = 7
 #: The lengths in a band differ by this factor at most.
 BAND = 1.25
-#: Bands with fewer vectors than this are compared whole.
-WHOLE = 4_096
 #: Vectors of a bucket that one task compares with the bucket's queries at a time.
 PART = 20_000
 #: Queries that are compared with them at once.
@@ -68,13 +66,10 @@ def axes(rows: np.ndarray, table: int, probes: int, seed: int = SEED) -> np.ndar
     random = np.random.default_rng([seed, table])
     for _ in range(3):
         rotated = hadamard(rotated * random.choice([-1.0, 1.0], width))
-    closest = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, :probes]
-    return 2 * closest + (np.take_along_axis(rotated, closest, axis=1) < 0)
-
-
-def probes_for(n: int, width: int, share: float = PROBES) -> int:
-    """How many axes to look under among n vectors of the given width."""
-    return int(np.ceil(2 * padded(width) * share * max(1.0, MANY / max(1, n)) ** 0.5))
+    closest = np.argsort(-np.abs(rotated), axis=1, kind="stable")
+    closest = 2 * closest + (np.take_along_axis(rotated, closest, axis=1) < 0)
+    # The opposite of an axis is as far away as the axis is close.
+    return np.column_stack([closest[:, :probes], (closest ^ 1)[:, ::-1][:, : max(0, probes - width)]])
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -119,11 +114,10 @@ def nearest(
     of_one_length = not n or shortest > 0.9999 * longest
     band = F.lit(0) if of_one_length else F.floor(F.log("length") / float(np.log(BAND))).cast("int")
     rows = rows.withColumn("band", band)
-    # At most a few thousand, however many vectors there are, as that is how far apart lengths can be.
-    bands = {r["band"]: (r["n"], r["longest"]) for r in rows.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("longest")).collect()}
-    looked_under = {
-        band: probes_for(count, width + (not of_one_length), probes) for band, (count, _) in bands.items() if count >= WHOLE
-    }
+    all_axes = 2 * padded(width + (not of_one_length))
+    looked_under = min(all_axes, max(LEAST_PROBES, int(np.ceil(all_axes * probes))))
+    if looked_under == all_axes:
+        tables = 1
 
     equal = Window.partitionBy("v").orderBy("id")
     filed = (
@@ -135,15 +129,14 @@ def nearest(
 
     def hashed_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for band, part in batch.groupby("band"):
-                if band not in looked_under:
-                    yield part.assign(table=-1, axis=0)
-                    continue
-                v = np.stack(part["v"].to_numpy()) / bands[band][1]
-                if not of_one_length:
-                    v = np.column_stack([v, np.sqrt(np.maximum(0, 1 - (v**2).sum(axis=1)))])
-                for table in range(tables):
-                    yield part.assign(table=table, axis=axes(v, table, 1)[:, 0])
+            if batch.empty:
+                continue
+            v = np.stack(batch["v"].to_numpy())
+            if not of_one_length:
+                v = v / BAND ** (batch["band"].to_numpy()[:, None] + 1.0)
+                v = np.column_stack([v, np.sqrt(np.maximum(0, 1 - (v**2).sum(axis=1)))])
+            for table in range(tables):
+                yield batch.assign(table=table, axis=axes(v, table, 1)[:, 0])
 
     def hashed_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -153,24 +146,20 @@ def nearest(
             v = v / np.linalg.norm(v, axis=1)[:, None]
             if not of_one_length:
                 v = np.column_stack([v, np.zeros(len(v))])
-            for band in bands.keys() - looked_under.keys():
-                yield batch.assign(band=band, table=-1, axis=0)
-            for table in range(tables) if looked_under else ():
-                closest = axes(v, table, max(looked_under.values()))
-                for band, wanted in looked_under.items():
-                    for column in closest[:, :wanted].T:
-                        yield batch.assign(band=band, table=table, axis=column)
+            for table in range(tables):
+                yield batch.assign(table=table, axes=list(axes(v, table, looked_under)))
 
     keys = ["band", "table", "axis", "part"]
 
     def compared(asked: DataFrame, held: DataFrame) -> DataFrame:
-        """The best results of each query from each part of the buckets it looks into."""
+        """The best results of each query from each part of the buckets it looks into, in all bands."""
         sizes = stored(held.groupBy(keys[:3]).count(), "bucket-sizes")
         parts = sizes.select(*keys[:3], F.ceil(F.col("count") / PART).cast("int").alias("parts"))
         held = held.join(parts, keys[:3]).select(
             *keys[:3], F.pmod(F.xxhash64("v"), F.col("parts")).cast("int").alias("part"), "v", "ids"
         )
-        asked = asked.join(parts.toDF(*keys[:3], "n"), keys[:3]).select(
+        asked = asked.select("id", "v", "table", F.explode("axes").alias("axis"))
+        asked = asked.join(parts.toDF(*keys[:3], "n"), keys[1:3]).select(
             *keys[:3], F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"), "id", "v"
         )
         pairs = asked.groupBy(keys).cogroup(held.groupBy(keys))
@@ -196,16 +185,14 @@ def nearest(
         return pd.DataFrame({"query_id": np.concatenate(who), "vec_id": np.concatenate(whom), "score": np.concatenate(how)})
 
     asked = rows.where("is_query").select("id", "v")
-    found = compared(
-        asked.mapInPandas(hashed_queries, "id long, v array<double>, band int, table int, axis int"),
-        filed.mapInPandas(hashed_vectors, "v array<double>, band int, ids array<long>, table int, axis int"),
-    )
+    held = filed.mapInPandas(hashed_vectors, "v array<double>, band int, ids array<long>, table int, axis int")
+    found = compared(asked.mapInPandas(hashed_queries, "id long, v array<double>, table int, axes array<int>"), held)
     found = stored(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1))
     short = stored(asked.join(enough, F.col("id") == F.col("query_id"), "anti"), "short-queries")
-    if looked_under and not short.isEmpty():
-        everywhere = {"band": F.lit(0), "table": F.lit(-1), "axis": F.lit(0)}
-        rest = compared(short.withColumns(everywhere), filed.withColumns(everywhere))
+    if looked_under < all_axes and not short.isEmpty():
+        everywhere = {"table": F.lit(0), "axes": F.sequence(F.lit(0), F.lit(all_axes - 1))}
+        rest = compared(short.withColumns(everywhere), held.where("table = 0"))
         found = found.unionByName(rest).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
