@@ -112,3 +112,20 @@ def test_stream_quarantine_matches_batch(spark, base, tmp_folder):
     assert as_multiset(collect(got_q)) == as_multiset(collect(q))
     assert as_multiset(collect(accepted_rows(spark, f"{tmp_folder}/v"))) == as_multiset(collect(k))
     assert got_q.count() + k.count() == doubled.count()
+
+
+def test_many_small_files_are_read_in_one_batch(spark, base, tmp_folder):
+    raw, _, _ = base
+    raw.repartition(6).write.parquet(f"{tmp_folder}/source")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        streams = start_quarantine(spark, f"{tmp_folder}/source", f"{tmp_folder}/v", f"{tmp_folder}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    for stream in streams:
+        stream.awaitTermination()
+        assert len([p for p in stream.recentProgress if p.numInputRows]) == 1
+    # What is remembered lies in few parts, as each costs time in every batch.
+    assert all(s.numShufflePartitions < 200 for p in streams[0].recentProgress for s in p.stateOperators)

@@ -5,16 +5,17 @@ checkpoint, and each micro-batch writes only into locations named by its batch
 id (overwriting them). A batch replayed after a failure therefore rewrites
 exactly what it wrote before, so no row is lost or counted twice. No watermark
 is used: late rows are always counted in their own day, at the price of state
-that keeps every distinct row (or video and day) seen.
+that keeps a digest of every distinct row (or each video and day) seen.
 
 Run with `trigger="available_now"` to process everything present and stop
-(several micro-batches, bounded by `max_files_per_trigger`), or with a
-processing-time interval to run continuously.
+(in micro-batches of about `BATCH_BYTES`, or of `max_files_per_trigger` files), or
+with a processing-time interval to run continuously. Each batch has a cost of its
+own, so their number follows the bytes that arrive and not the number of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,13 +29,18 @@ from ..sources.sinks import write_table
 BATCH_COLUMN = "batch_id"
 
 
-def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: How much a micro-batch reads, unless a number of files is given.
+BATCH_BYTES = 1 << 30
+
+
+def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw snapshot rows from Parquet files arriving in `source`, oldest files first."""
-    return (
-        spark.readStream.schema(SNAPSHOT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 #: Keeps what streams remember in RocksDB on the executors' disks, within a fixed share of their memory.
@@ -43,6 +49,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+#: Parts into which a stream's state is split, on a cluster of few cores. Opening and saving a part costs time in every batch.
+STATE_PARTS = 32
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: str | None) -> StreamingQuery:
@@ -52,10 +60,12 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: str | None) -> Streaming
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    conf = df.sparkSession.conf
-    before = {key: conf.get(key, None) for key in DISK_STATE}
+    conf, parts = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    wanted = max(STATE_PARTS, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    settings = DISK_STATE | {parts: str(min(wanted, int(conf.get(parts))))}
+    before = {key: conf.get(key, None) for key in settings}
     try:
-        for key, value in DISK_STATE.items():
+        for key, value in settings.items():
             conf.set(key, value)
         return writer.start()
     finally:
@@ -63,6 +73,13 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: str | None) -> Streaming
             conf.unset(key) if value is None else conf.set(key, value)
 
 
+def _digest(rows: DataFrame, columns: list[str]) -> Column:
+    """A digest of columns without nulls, so that a stream needn't remember the rows. Texts and instants count exactly."""
+    types = dict(rows.dtypes)
+    texts = [(F.unix_micros(c) if types[c] == "timestamp" else F.col(c)).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.concat(F.octet_length(t).cast("string"), F.lit(":"), t) for t in texts]), 256))
+
+
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/{BATCH_COLUMN}={batch_id}"
 
@@ -76,7 +93,7 @@ def start_build_videos(
     category_doc: DataFrame,
     store_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Keep the store's videos table up to date as snapshot files arrive.
@@ -106,7 +123,7 @@ def start_daily_trending(
     source: str,
     root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: str | None = None,
 ) -> list[StreamingQuery]:
     """Two streams: distinct cleaned snapshots per day, and distinct videos per day.
@@ -157,7 +174,7 @@ def start_archive(
     source: str,
     root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Add each distinct raw row to the archive under `root` once, however often and late it is sent again.
@@ -189,7 +206,7 @@ def start_quarantine(
     source: str,
     root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: str | None = None,
 ) -> list[StreamingQuery]:
     """Validate arriving rows: set rejects aside with a reason, pass accepted cleaned rows on.
@@ -204,8 +221,9 @@ def start_quarantine(
     rows = snapshot_stream(spark, source, max_files_per_trigger).select(*KEPT_SNAPSHOT_COLUMNS)
     tagged = rows.withColumn("reason", quarantine_reason())
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    once_a_part = valid.withColumn("part", F.spark_partition_id()).dropDuplicates([*KEPT_SNAPSHOT_COLUMNS, "part"])
-    first_copies = once_a_part.drop("part").dropDuplicates(KEPT_SNAPSHOT_COLUMNS)
+    valid = valid.withColumn("digest", _digest(valid, KEPT_SNAPSHOT_COLUMNS))
+    once_a_part = valid.withColumn("part", F.spark_partition_id()).dropDuplicates(["digest", "part"])
+    first_copies = once_a_part.drop("part").dropDuplicates(["digest"]).drop("digest")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
