@@ -142,7 +142,8 @@ def start_daily_trending(
 
         return write_counts
 
-    snapshots = rows.dropDuplicates(KEPT_SNAPSHOT_COLUMNS)
+    digests = rows.select("trending_day", _digest(rows, KEPT_SNAPSHOT_COLUMNS).alias("digest"))
+    snapshots = digests.dropDuplicates(["digest"])
     pairs = rows.select("video_id", "trending_day").dropDuplicates(["video_id", "trending_day"])
     return [
         _start(snapshots, counter("snapshot_counts"), f"{cp}/snapshots", trigger),
