@@ -16,8 +16,6 @@ from .history import video_tags
 RETURN = 0.15
 #: Largest error of all scores together.
 TOLERANCE = 1e-9
-#: Steps that are planned as one job, before their result is stored.
-STEPS_A_JOB = 6
 
 
 def tag_pairs(v: DataFrame, rows: DataFrame, least_videos: int = 3) -> DataFrame:
@@ -51,46 +49,44 @@ def topic_leaders(v: DataFrame, rows: DataFrame, topic: Collection[str]) -> Data
 
     The shares solve x = r + d P x, where r is the return to the topic and d = 1 - RETURN.
     Each step forms r + d P x and goes beyond it by a factor that depends on d alone
-    (Chebyshev's semi-iteration), which takes a third of the steps of a plain walk. A
-    step is one join with the links and one aggregate; nodes and links stay distributed.
+    (Chebyshev's semi-iteration), which takes a third of the steps of a plain walk. As
+    links lead from tags to channels and back, a step renews only one of the two from the
+    other. It is one join with the links of one direction and one aggregate; nodes and
+    links stay distributed.
     """
     spark, follow = v.sparkSession, 1 - RETURN
     tagged = video_tags(rows).join(v.select("video_id", "channel_title"), "video_id")
     pairs = tagged.groupBy("channel_title", "tag").agg(F.count("*").alias("weight"))
-    channel = F.struct(F.lit("channel").alias("kind"), F.col("channel_title").alias("name"))
-    tag = F.struct(F.lit("tag").alias("kind"), F.col("tag").alias("name"))
-    both_ways = [F.struct(a.alias("a"), b.alias("b"), "weight") for a, b in ((channel, tag), (tag, channel))]
-    links = pairs.select(F.explode(F.array(*both_ways)).alias("link")).select("link.*")
-    sums = links.groupBy("a").agg(F.sum("weight").alias("total"))
-    shares = links.join(sums, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
-    # A link of each node to itself (share null) carries what the node had before.
-    own = sums.select("a", F.col("a").alias("b"), F.lit(None).cast("double").alias("share"))
-    shares = _stored(shares.unionByName(own), "links")
-    start = shares.where(F.col("share").isNull() & (F.col("a.kind") == "tag") & F.col("a.name").isin(list(topic))).select("a")
+    pairs = _stored(pairs, "links")
+
+    def links(a: str, b: str) -> DataFrame:
+        sums = pairs.groupBy(a).agg(F.sum("weight").alias("total"))
+        share = (F.col("weight") / F.col("total")).alias("share")
+        return _stored(pairs.join(sums, a).select(F.col(a).alias("a"), F.col(b).alias("name"), share), f"from-{a}")
+
+    start = _stored(pairs.where(F.col("tag").isin(list(topic))).select(F.col("tag").alias("name")).distinct(), "topic")
     tags = start.count()
     if not tags:
         return spark.createDataFrame([], "kind string, name string, score double")
-    back = _stored(start.select("a", F.lit(RETURN / tags).alias("back")), "topic")
-    nodes = back.select("a", F.col("back").alias("score"), F.lit(0.0).alias("before"))
+    back = start.select("name", F.lit(RETURN / tags).alias("score"))
+    to_channels, to_tags = links("tag", "channel_title"), links("channel_title", "tag")
 
     # The error shrinks by this factor with every step.
     rate = follow / (1 + math.sqrt(1 - follow**2))
-    steps = math.ceil(math.log(TOLERANCE) / math.log(rate))
+    steps = 2 * math.ceil((math.log(TOLERANCE) / math.log(rate) + 1) / 2)
     beyond = 2 / (2 - follow**2)
+    latest, before = back, back.where("false")
     for step in range(1, steps + 1):
-        moved = nodes.join(shares, "a").select(
-            "b",
-            F.coalesce(beyond * follow * F.col("share") * F.col("score"), (1 - beyond) * F.col("before")).alias("score"),
-            F.when(F.col("share").isNull(), F.col("score")).otherwise(0.0).alias("before"),
-        )
-        returned = back.select(F.col("a").alias("b"), (beyond * F.col("back")).alias("score"), F.lit(0.0).alias("before"))
-        nodes = moved.unionByName(returned).groupBy(F.col("b").alias("a")).agg(
-            F.sum("score").alias("score"), F.sum("before").alias("before")
-        )
+        to_tag = step % 2 == 0
+        moved = latest.withColumnRenamed("name", "a").join(to_tags if to_tag else to_channels, "a")
+        parts = moved.select("name", (beyond * follow * F.col("share") * F.col("score")).alias("score"))
+        parts = parts.unionByName(before.select("name", ((1 - beyond) * F.col("score")).alias("score")))
+        if to_tag:
+            parts = parts.unionByName(back.select("name", (beyond * F.col("score")).alias("score")))
+        latest, before = _stored(parts.groupBy("name").agg(F.sum("score").alias("score")), "walk"), latest
         beyond = 1 / (1 - follow**2 * beyond / 4)
-        if step % STEPS_A_JOB == 0 or step == steps:
-            nodes = _stored(nodes, "walk")
-    return nodes.select("a.kind", "a.name", "score")
+    channels = before.select(F.lit("channel").alias("kind"), "name", "score")
+    return channels.unionByName(latest.select(F.lit("tag").alias("kind"), "name", "score"))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
