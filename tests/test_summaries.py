@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendspark import queries as q
+from trendspark.plans import topics
 from trendspark.plans.cube import dashboard_cube, selection_overview
 from trendspark.plans.inputs import stored_videos
 from trendspark.plans.reports import report_filter, report_overview
@@ -133,6 +135,17 @@ def test_pairs_of_many_tags(spark):
     assert found["tag 001", "tag 002"] == (4, 4 * 5 / (4 * 4)) and found["tag 001", "tag 003"] == (3, 3 * 5 / (4 * 3))
 
 
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    # 40 short lists that fit one task by their size, and make 40 * 45 pairs.
+    tags = {f"v{i}": ("c", "|".join(f"tag {(i * j) % 97:02}" for j in range(1, 11))) for i in range(1, 41)}
+    whole = tag_pairs(*tagged_videos(spark, tags), 1)
+    monkeypatch.setattr(topics, "PAIRS_A_TASK", 100)
+    dealt = tag_pairs(*tagged_videos(spark, tags), 1)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(tags#\d+, (\d+)\), REPARTITION_BY_NUM", plan) == [str(40 * 45 // 100 + 1)]
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+
+
 def test_archive_keeps_each_row_once_across_restarts(spark, tmp_folder):
     folder = sf("sf0.001")
     raw, inc = read_named_snapshots(spark, folder), read_named_snapshots(spark, folder, "snapshot_increment")

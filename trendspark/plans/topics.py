@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .history import video_tags
 
+#: Pairs that one task forms and counts, about.
+PAIRS_A_TASK = 1_000_000
 #: How often the walk goes back to the topic instead of following a link.
 RETURN = 0.15
 #: Largest error of all scores together.
@@ -24,13 +26,17 @@ def tag_pairs(v: DataFrame, rows: DataFrame, least_videos: int = 3) -> DataFrame
     """Pairs of tags that at least so many videos carry both of, and how much more often than by chance.
 
     Tags that too few videos carry can't be in such a pair, and go before tags are
-    paired. Videos with the same tags are paired once. `rows` are the snapshots with
-    their tags, as for `tag_report`.
+    paired. Videos with the same tags are paired once. A list of tags makes far more
+    pairs than its size tells, so lists are dealt to tasks by the number of their pairs.
+    `rows` are the snapshots with their tags, as for `tag_report`.
     """
     tagged = video_tags(rows).join(v.select("video_id"), "video_id")
     totals = tagged.groupBy("tag").agg(F.count("*").alias("total")).where(F.col("total") >= least_videos)
+    totals = _stored(totals, "tag-totals")
     lists = tagged.join(totals, "tag").groupBy("video_id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    lists = lists.where("size(tags) > 1").groupBy("tags").agg(F.count("*").alias("videos"))
+    lists = _stored(lists.where("size(tags) > 1").groupBy("tags").agg(F.count("*").alias("videos")), "tag-lists")
+    made = lists.agg(F.sum(F.expr("size(tags) * (size(tags) - 1L) div 2"))).first()[0] or 0
+    lists = lists.repartition(made // PAIRS_A_TASK + 1, "tags")
     first = lists.select("videos", "tags", F.posexplode("tags").alias("place", "tag"))
     pairs = first.select("videos", "tag", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("other_tag"))
     pairs = pairs.groupBy("tag", "other_tag").agg(F.sum("videos").alias("videos")).where(F.col("videos") >= least_videos)
