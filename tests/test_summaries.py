@@ -161,3 +161,13 @@ def test_archive_keeps_each_row_once_across_restarts(spark, tmp_folder):
     doc = read_named_categories(spark, folder)
     assert as_multiset(collect(build_videos(archive, doc))) == as_multiset(collect(build_videos(together, doc)))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+
+
+def test_archive_stream_does_not_count_what_it_remembers(spark, tmp_folder):
+    """The count costs a second look at everything remembered for each new row."""
+    read_named_snapshots(spark, sf("sf0.001")).limit(50).write.parquet(f"{tmp_folder}/source")
+    query = start_archive(spark, f"{tmp_folder}/source", f"{tmp_folder}/archive", f"{tmp_folder}/checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] > 0
+    assert state["numRowsTotal"] <= 0

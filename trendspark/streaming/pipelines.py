@@ -43,11 +43,13 @@ def snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-#: Keeps what streams remember in RocksDB on the executors' disks, within a fixed share of their memory.
+#: Keeps what streams remember in RocksDB on the executors' disks, within a fixed share of their memory. Counting the
+#: remembered rows would look each new one up once more, which takes ever longer as they grow.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 #: Parts into which a stream's state is split, on a cluster of few cores. Opening and saving a part costs time in every batch.
 STATE_PARTS = 32
