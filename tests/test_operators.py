@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from trendspark.functions.timestamps import parse_instant
 from trendspark.operators.cleaning import UNICODE_WHITESPACE, cast_columns, trim_text
 from trendspark.operators.collapse import collapse_snapshots
 from trendspark.operators.lookup import category_lookup, flatten_categories
@@ -76,3 +77,13 @@ def test_shuffle_partitions_follow_input_size(spark):
         assert session.size_for_input(spark, [path], explicit=True) == n
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_instants_are_cast_and_still_held_to_their_layout(spark):
+    """Every snapshot has two of them, and reading them by a format takes many times longer."""
+    good = {"2020-02-29T23:59:59Z": 1583020799, "1969-12-31T23:59:59Z": -1, "0000-01-01T00:00:00Z": -62167219200}
+    bad = ["2020-02-30T00:00:00Z", "2020-01-01T24:00:00Z", "2020-01-01T00:00:00Z\n", " 2020-01-01T00:00:00Z", "2020-01-01", "", None]
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    parsed = texts.select("t", F.unix_seconds(parse_instant("t")))
+    assert dict(collect(parsed)) == good | dict.fromkeys(bad)
+    assert "gettimestamp" not in parsed._jdf.queryExecution().executedPlan().toString().lower()

@@ -28,7 +28,8 @@ def parse_instant(c, strict: bool = False) -> Column:
     or February 30, becomes null. Strict: malformed non-null text raises.
     """
     c = col_of(c)
-    parsed = F.when(is_instant_text(c), F.try_to_timestamp(c, F.lit(INSTANT_FORMAT)))
+    # In this layout a cast reads the same instants as the format, many times faster; it would also take a line break at the end.
+    parsed = F.when(is_instant_text(c) & (F.length(c) == 20), c.try_cast("timestamp"))
     if not strict:
         return parsed
     return F.when(
